@@ -42,29 +42,35 @@ def is_json_long(v: Column) -> Column:
     return F.coalesce(variant_type(v) == "BIGINT", F.lit(False))
 
 
+def item(e: Column, k: int) -> Column:
+    """Item ``k`` of a JSON array variant by path, NULL when absent or when
+    ``e`` is not an array; nothing is materialized."""
+    return F.try_variant_get(e, f"$[{k}]", "variant")
+
+
 def candle_element(e: Column, i: Column) -> Column:
     """Struct of one page element: its 0-based ``pos``, whether it is an
-    accepted candle, and the candle fields (NULL unless accepted).
+    accepted candle, the candle fields (NULL unless accepted) and the raw
+    element.
 
     Accepted: a JSON array of at least six items whose item 0 is a JSON
     integer that fits 64 bits and items 1 to 5 are JSON strings; later items
-    are kept in ``items`` and otherwise ignored.
+    are ignored. Items are reached by path, so an element that is not an
+    array simply has no items.
     """
-    items = as_array(e)
-    ok = items.isNotNull() & (F.size(items) >= CANDLE_MIN_ITEMS) & is_json_long(F.get(items, 0))
+    ok = is_json_long(item(e, 0))
     for k in range(1, CANDLE_MIN_ITEMS):
-        ok = ok & is_json_string(F.get(items, k))
-    ok = F.coalesce(ok, F.lit(False))
-    fields = [F.when(ok, F.variant_get(F.get(items, 0), "$", "bigint")).alias("opentime")]
+        ok = ok & is_json_string(item(e, k))
+    fields = [F.when(ok, F.variant_get(e, "$[0]", "bigint")).alias("opentime")]
     for k, name in enumerate(CANDLE_FIELDS[1:], start=1):
-        fields.append(F.when(ok, F.variant_get(F.get(items, k), "$", "string")).alias(name))
-    return F.struct(i.cast("int").alias("pos"), ok.alias("accepted"), *fields,
-                    items.alias("items"))
+        fields.append(F.when(ok, F.variant_get(e, f"$[{k}]", "string")).alias(name))
+    return F.struct(i.cast("int").alias("pos"), ok.alias("accepted"), *fields, e.alias("element"))
 
 
-def extra_items(items: Column, start: int = CANDLE_MIN_ITEMS) -> Column:
-    """Items from ``start`` on as text: a JSON string as its value, anything
-    else as its JSON text."""
+def extra_items(element: Column, start: int = CANDLE_MIN_ITEMS) -> Column:
+    """Items of an array element from ``start`` on as text: a JSON string as
+    its value, anything else as its JSON text."""
+    items = as_array(element)
     rest = F.slice(items, start + 1, F.greatest(F.size(items) - start, F.lit(0)))
     return F.transform(rest, lambda x: F.when(variant_type(x) == "STRING",
                                               F.variant_get(x, "$", "string"))

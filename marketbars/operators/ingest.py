@@ -33,7 +33,7 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     """
     meta = [c for c in PAGE_META if c in responses.columns]
     v = parse_body("body")
-    df = responses.select(*meta, v.alias("_v"))
+    df = spread(responses).select(*meta, v.alias("_v"))
     arr = as_array(F.col("_v"))
     reason = F.when(F.col("http_status").isNull(), "no_answer") \
         .when(F.col("http_status") != 200, "http_status") \
@@ -50,6 +50,19 @@ def parse_pages(responses: DataFrame) -> DataFrame:
         .withColumn("bars", F.when(F.col("reason").isNull(), F.col("bars")))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than there are
+    cores (a few large landed files) before the JSON work, which is CPU-bound
+    per page. Large inputs already have many splits and are left alone;
+    streams are left alone."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def accepted_candles(pages: DataFrame, drop_last: bool = False, keep_items: bool = False) -> DataFrame:
     """One row per accepted element of every good page, with the page's
     metadata. ``drop_last`` removes each page's accepted element with the
@@ -62,7 +75,7 @@ def accepted_candles(pages: DataFrame, drop_last: bool = False, keep_items: bool
     rows = good.select(*meta, F.explode(F.filter("candles", keep)).alias("c"))
     fields = [F.col(f"c.{f}").alias(f) for f in ["pos", "opentime", "open", "high", "low", "close", "volume"]]
     if keep_items:
-        fields.append(F.col("c.items").alias("items"))
+        fields.append(F.col("c.element").alias("element"))
     return rows.select(*meta, *fields)
 
 
@@ -134,7 +147,7 @@ def stitch_history(pages: DataFrame, key: list[str], keep_extra: bool = False) -
     values = ["open", "high", "low", "close", "volume"]
     cols = [F.col("fetched_at"), F.col("response_id")] + [F.col(v) for v in values]
     if keep_extra:
-        cols.append(extra_items(F.col("items")).alias("extra"))
+        cols.append(extra_items(F.col("element")).alias("extra"))
     best = rows.groupBy(*key, "opentime").agg(F.max(F.struct(*cols)).alias("b"))
     out = [*key, "opentime", *[F.col(f"b.{v}").alias(v) for v in values]]
     if keep_extra:
