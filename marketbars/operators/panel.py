@@ -108,35 +108,45 @@ def align_calendar(panel: DataFrame, value_columns: list[str] | None = None,
     """Give every symbol a row for every timestamp any symbol has, with NULL
     values where it has no bar (what a time × symbol pivot does to each series).
 
-    The calendar (distinct timestamps) is bounded by the days spanned, not by
-    the number of rows or symbols. With ``method="inline"`` it is computed once
-    as a scalar subquery and exploded per symbol, so building the grid needs no
-    join; a calendar longer than ``MAX_INLINE_CALENDAR`` fails the job instead
-    of exhausting memory. ``method="join"`` is the way for longer calendars:
-    each symbol is paired with the calendar's years and the calendar is joined
-    back on the year. Either way the grid is left-joined to the panel on
-    ``(symbol, ts)``.
+    Each symbol's bars are gathered once into a ts → values map (one row per
+    symbol, bounded by the days it spans; ``(symbol, ts)`` must be unique). The
+    calendar (distinct timestamps, bounded by the days spanned, not by rows or
+    symbols) is one scalar subquery over those maps, exploded per symbol and
+    looked up in the map. So alignment needs no join, and its output stays
+    hash-partitioned by symbol for the per-symbol windows that follow.
+
+    With ``method="inline"`` a calendar longer than ``MAX_INLINE_CALENDAR``
+    fails the job rather than exhausting memory. ``method="join"`` is the way
+    for longer calendars: each symbol is paired with the calendar's years, the
+    calendar is joined back on the year, and the bars on ``(symbol, ts)``.
     """
     value_columns = value_columns or [c for c in panel.columns if c not in ("symbol", "ts")]
-    days = panel.select("ts").distinct()
-    symbols = panel.select("symbol").distinct()
-    if method == "inline":
-        collected = F.sort_array(F.collect_list("ts"))
-        calendar = days.select(
-            F.when(F.size(collected) <= MAX_INLINE_CALENDAR, collected)
-            .otherwise(F.raise_error(F.lit(
-                "calendar too long to inline; use align_calendar(method='join')"))
-                .cast("array<timestamp>"))).scalar()
-        grid = symbols.select("symbol", F.explode(calendar).alias("ts"))
-    elif method == "join":
-        by_year = days.withColumn("year", F.year("ts"))
-        year_list = by_year.select(F.sort_array(F.collect_set("year"))).scalar()
-        grid = symbols.select("symbol", F.explode(year_list).alias("year")) \
-            .join(by_year, "year").select("symbol", "ts")
-    else:
+    if method == "join":
+        days = panel.select("ts").distinct().withColumn("year", F.year("ts"))
+        year_list = days.select(F.sort_array(F.collect_set("year"))).scalar()
+        grid = panel.select("symbol").distinct() \
+            .select("symbol", F.explode(year_list).alias("year")) \
+            .join(days, "year").select("symbol", "ts")
+        return grid.join(panel, ["symbol", "ts"], "left").select("symbol", "ts", *value_columns)
+    if method != "inline":
         raise ValueError(f"unknown method {method!r}")
-    return grid.join(panel, ["symbol", "ts"], "left") \
-        .select("symbol", "ts", *value_columns)
+    values = F.struct(*[F.col(c) for c in value_columns])
+    # An explicit partition count: adaptive execution would otherwise size this
+    # shuffle by the compact per-symbol maps and run the exploded grid (and the
+    # per-symbol windows over it) in a handful of tasks.
+    partitions = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_symbol = panel.repartition(partitions, "symbol").groupBy("symbol").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("ts"), values))).alias("_bars"))
+    days = by_symbol.select(F.explode(F.map_keys("_bars")).alias("ts")).distinct()
+    collected = F.sort_array(F.collect_list("ts"))
+    calendar = days.select(
+        F.when(F.size(collected) <= MAX_INLINE_CALENDAR, collected)
+        .otherwise(F.raise_error(F.lit(
+            "calendar too long to inline; use align_calendar(method='join')"))
+            .cast("array<timestamp>"))).scalar()
+    grid = by_symbol.select("symbol", "_bars", F.explode(calendar).alias("ts"))
+    looked_up = F.element_at(F.col("_bars"), F.col("ts"))
+    return grid.select("symbol", "ts", *[looked_up[c].alias(c) for c in value_columns])
 
 
 def trim_rows(df: DataFrame, head: int, tail: int) -> DataFrame:
