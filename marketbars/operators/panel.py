@@ -88,12 +88,10 @@ def load_panel(bars: DataFrame, instruments: DataFrame, quote: str = "USDT",
     if min_bars is not None:
         stored = stored.join(min_history(bars, min_bars).select("coin_id"),
                              "coin_id", "left_semi")
-    best = F.max(F.struct(
-        volume_decimal("volume").alias("v"),
-        price_decimal("closeprice").alias("c"),
-        price_decimal("highprice").alias("h"),
-        price_decimal("lowprice").alias("l"),
-    )).alias("best")
+    order = [volume_decimal("volume").alias("v"), price_decimal("closeprice").alias("c")]
+    if with_high_low:
+        order += [price_decimal("highprice").alias("h"), price_decimal("lowprice").alias("l")]
+    best = F.max(F.struct(*order)).alias("best")
     out = stored.groupBy("symbol", "opentime").agg(best)
     cols = [F.col("symbol"), epoch_ms_to_ts("opentime").alias("ts"),
             F.col("best.c").cast("double").alias("close")]

@@ -1,6 +1,7 @@
 """Run the daily bar update continuously over landed update pages.
 
-The instrument table and each coin's mark are fixed when the job starts. Each
+The instrument table and each coin's mark are fixed when the job first starts
+and kept beside its checkpoint. Each
 micro-batch decodes its pages, keeps bars after the marks, resolves
 disagreements within the batch (latest fetch, then greatest response id), drops
 keys the bar table already holds and appends the rest in one write. Because of
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from marketbars import schemas
 from marketbars.operators import ingest, tables
 from marketbars.session import checkpoint_dir
-from marketbars.sources.store import TableStore
+from marketbars.sources.store import TableStore, path_exists
 from marketbars.streaming.decode import read_responses_stream
 
 
@@ -25,8 +26,7 @@ def start_update(spark: SparkSession, root: str, checkpoint: str, available_now:
                  max_files: int | None = None):
     store = TableStore(spark, root)
     checkpoint_dir(spark)
-    # Marks and ids as stored before the job starts, cut from the table's lineage.
-    marks = tables.coin_marks(store.read("daily_bars"), store.read("instruments")).checkpoint(eager=True)
+    marks = starting_marks(spark, store, checkpoint)
     source = store.path("kline_responses")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -44,6 +44,20 @@ def start_update(spark: SparkSession, root: str, checkpoint: str, available_now:
     return writer.start(), marks
 
 
+def starting_marks(spark: SparkSession, store: TableStore, checkpoint: str) -> DataFrame:
+    """Each coin's mark as stored when the job first started.
+
+    Written once beside the query checkpoint and read back on every restart:
+    recomputing them from the bar table would move them past bars this job
+    appended and skip older bars still to arrive in later pages.
+    """
+    path = f"{checkpoint}/_starting_marks"
+    if not path_exists(spark, path):
+        marks = tables.coin_marks(store.read("daily_bars"), store.read("instruments"))
+        marks.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def update_daily_bars_stream(spark: SparkSession, root: str, checkpoint: str) -> DataFrame:
     """Process every landed page and return the rows the job appended: the
     stored bars after each coin's starting mark."""
