@@ -44,6 +44,14 @@ def quantile_buckets(df: DataFrame, value: str, q: int = 10, by: str = "symbol",
     return df.withColumn(out, bucket).drop("_edges")
 
 
+def join_forward_returns(forecasts: DataFrame, returns: DataFrame,
+                         ret: str = "next_day_returns") -> DataFrame:
+    """Forecasts paired with the next-day return of the same symbol and day,
+    keeping only complete rows."""
+    paired = forecasts.join(returns.select("symbol", "ts", ret), ["symbol", "ts"], "left")
+    return paired.dropna(how="any")
+
+
 def qq_pairs(df: DataFrame, x: str, y: str, by: str = "symbol") -> DataFrame:
     """Two-sample Q-Q data: the i-th smallest ``x`` against the i-th smallest
     ``y`` over each group's complete pairs."""

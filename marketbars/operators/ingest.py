@@ -113,6 +113,14 @@ def drop_open_bar(klines: DataFrame) -> DataFrame:
     return klines.withColumn("_last", last).filter(F.col("pos") < F.col("_last")).drop("_last")
 
 
+def concat_pages(*pages: DataFrame) -> DataFrame:
+    """Pages of candles one after another, duplicates kept."""
+    out = pages[0]
+    for more in pages[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def page_bounds(responses: DataFrame) -> DataFrame:
     """First and last accepted open time (by position) of each good page with
     at least one accepted element; the first is the next backward cursor."""

@@ -147,6 +147,18 @@ def align_calendar(panel: DataFrame, value_columns: list[str] | None = None,
     return grid.select("symbol", "ts", *[looked_up[c].alias(c) for c in value_columns])
 
 
+def drop_incomplete(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Rows with no missing value (in ``cols``, or in every column)."""
+    return df.dropna(how="any", subset=cols)
+
+
+def order_by_time(df: DataFrame, ascending: bool = True) -> DataFrame:
+    """Sort by open time, then symbol, for output only; ties beyond that are
+    unordered."""
+    ts = F.col("ts").asc() if ascending else F.col("ts").desc()
+    return df.orderBy(ts, "symbol")
+
+
 def trim_rows(df: DataFrame, head: int, tail: int) -> DataFrame:
     """Drop each symbol's first ``head`` and last ``tail`` rows by ts order;
     NULL rows count. Adds ``position`` (1-based, before trimming)."""

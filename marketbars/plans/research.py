@@ -27,12 +27,18 @@ def _tables(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "instruments")
 
 
-def load_usdt_panel(spark: SparkSession, data_dir: str, min_bars: int = 365) -> DataFrame:
+def load_usdt_panel(spark: SparkSession, data_dir: str, min_bars: int | None = 365) -> DataFrame:
     """Daily closes of USDT symbols whose coin has ``min_bars`` stored rows."""
     bars, inst = _tables(spark, data_dir)
     return P.load_panel(bars, inst, "USDT", min_bars)
 
 
+def load_all_usdt_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes of every USDT symbol with stored bars, no history filter:
+    the scan the causal EMA study starts from."""
+    return load_usdt_panel(spark, data_dir, min_bars=None)
+
+
 def aligned_usdt_panel(spark: SparkSession, data_dir: str, min_bars: int = 365,
                        with_high_low: bool = False) -> DataFrame:
     """The USDT panel on its shared calendar: symbols × calendar days."""

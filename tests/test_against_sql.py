@@ -48,7 +48,7 @@ _GROUPS = [
                "decode_bars", "usdt_instruments", "high_water_marks", "list_instruments", "audit_bar_tables"]),
     (universe, ["quote_volume", "average_quote_volume", "liquidity_tiers", "load_usdt_bars_with_volume",
                 "sharpe_by_liquidity_tier"]),
-    (research, ["load_usdt_panel", "aligned_usdt_panel", "symbol_series", "trim_series", "daily_returns",
+    (research, ["load_usdt_panel", "load_all_usdt_panel", "aligned_usdt_panel", "symbol_series", "trim_series", "daily_returns",
                 "rolling_close_channel", "bollinger_bands", "donchian_channel", "ema_lines",
                 "ema_crossover_forecast", "ema_forecast_table", "breakout_forecast",
                 "bollinger_momentum_forecast", "band_positions", "bollinger_lookback_sweep",

@@ -133,3 +133,15 @@ def test_p_value_is_null_below_three_pairs(spark):
     from marketbars.functions.stats import t_test_p_value
 
     assert spark.range(1).select(t_test_p_value(F.lit(0.5), F.lit(2))).first()[0] is None
+
+
+def test_small_panel_helpers(spark):
+    from marketbars.operators import ingest, panel as P
+
+    df = panel(spark, [3, None, 1])
+    assert P.drop_incomplete(df).count() == 2
+    assert [r.close for r in P.order_by_time(df, ascending=False).collect()] == [1.0, None, 3.0]
+    rets = series.returns(df)
+    paired = evaluation.join_forward_returns(df.withColumn("forecast", F.lit(1.0)), rets)
+    assert paired.count() == 1
+    assert ingest.concat_pages(df, df, df).count() == 9
