@@ -41,13 +41,24 @@ def parse_pages(responses: DataFrame) -> DataFrame:
         .when(arr.isNull(), "not_array")
     df = df.select(*meta, reason.alias("reason"),
                    F.when(reason.isNull(), F.transform(arr, candle_element)).alias("candles"))
-    accepted = F.filter("candles", lambda s: s["accepted"])
-    return df.withColumn("elements", F.size("candles")) \
-        .withColumn("bars", F.size(accepted)) \
-        .withColumn("first_pos", F.array_min(F.transform(accepted, lambda s: s["pos"]))) \
-        .withColumn("last_pos", F.array_max(F.transform(accepted, lambda s: s["pos"]))) \
-        .withColumn("elements", F.when(F.col("reason").isNull(), F.col("elements"))) \
-        .withColumn("bars", F.when(F.col("reason").isNull(), F.col("bars")))
+    # Elements keep their array index as pos, so page-level facts come from a
+    # boolean array and index lookups, without copying element structs.
+    flags = F.transform("candles", lambda c: c["accepted"])
+    df = df.withColumn("_flags", flags)
+    first = F.array_position("_flags", True)
+    last = F.size("_flags") - F.array_position(F.reverse("_flags"), True)
+    good = F.col("reason").isNull()
+    return df.select(
+        *meta, "reason", "candles",
+        F.when(good, F.size("candles")).alias("elements"),
+        F.when(good, F.size(F.filter("_flags", lambda x: x))).alias("bars"),
+        F.when(first > 0, (first - 1).cast("int")).alias("first_pos"),
+        F.when(first > 0, last.cast("int")).alias("last_pos"))
+
+
+def element_at_pos(pos_column: str, field: str):
+    """A field of the page element at a 0-based position column."""
+    return F.get(F.col("candles"), F.col(pos_column))[field]
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -125,13 +136,9 @@ def page_bounds(responses: DataFrame) -> DataFrame:
     """First and last accepted open time (by position) of each good page with
     at least one accepted element; the first is the next backward cursor."""
     pages = parse_pages(responses).filter(F.col("reason").isNull() & (F.col("bars") > 0))
-
-    def at(pos_column: str):
-        return F.filter("candles", lambda s: s["pos"] == F.col(pos_column))[0]["opentime"]
-
     return pages.select("response_id", "symbol", "bar_interval", "page_no",
-                        at("first_pos").alias("first_opentime"),
-                        at("last_pos").alias("last_opentime"),
+                        element_at_pos("first_pos", "opentime").alias("first_opentime"),
+                        element_at_pos("last_pos", "opentime").alias("last_opentime"),
                         F.col("bars").cast("int"), F.col("elements").cast("int"))
 
 
@@ -187,8 +194,7 @@ def resume_points(responses: DataFrame) -> DataFrame:
     """
     pages = parse_pages(responses.filter(F.col("cursor_kind") == "endTime"))
     good = F.col("reason").isNull()
-    first_open = F.filter("candles", lambda s: s["pos"] == F.col("first_pos"))[0]["opentime"]
-    pages = pages.withColumn("first_opentime", F.when(good, first_open))
+    pages = pages.withColumn("first_opentime", F.when(good, element_at_pos("first_pos", "opentime")))
     done = (good & (F.col("market") == "futures") & (F.col("first_opentime") == F.col("cursor_ms"))) | \
            (good & (F.col("market") == "spot") & (F.col("elements") < F.col("page_limit")))
     agg = pages.groupBy("market", "symbol", "bar_interval").agg(

@@ -36,10 +36,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def start_decode(spark: SparkSession, source: str, bars_sink: str, rejects_sink: str,
-                 checkpoint: str, available_now: bool = True, max_files: int | None = None):
+                 checkpoint: str, available_now: bool = True, max_files: int | None = None,
+                 partitions: int | None = None):
     """Start both queries; returns them. ``available_now`` processes what has
-    landed and stops; otherwise they run every minute."""
-    pages = ingest.parse_pages(read_responses_stream(spark, source, max_files))
+    landed and stops; otherwise they run every minute. ``partitions`` spreads
+    each micro-batch's pages over that many tasks before parsing, for sources
+    that land few large files."""
+    stream = read_responses_stream(spark, source, max_files)
+    if partitions:
+        stream = stream.repartition(partitions)
+    pages = ingest.parse_pages(stream)
     bars = ingest.accepted_candles(pages).select(*ingest.KLINE_COLUMNS)
     rejects = ingest.rejects_of(pages)
     started = []
@@ -52,8 +58,8 @@ def start_decode(spark: SparkSession, source: str, bars_sink: str, rejects_sink:
 
 
 def kline_decode_stream(spark: SparkSession, source: str, bars_sink: str, rejects_sink: str,
-                        checkpoint: str) -> DataFrame:
+                        checkpoint: str, partitions: int | None = None) -> DataFrame:
     """Run the decode over everything landed so far and return the bar sink."""
-    for query in start_decode(spark, source, bars_sink, rejects_sink, checkpoint):
+    for query in start_decode(spark, source, bars_sink, rejects_sink, checkpoint, partitions=partitions):
         query.awaitTermination()
     return spark.read.schema(schemas.KLINE_ROW).parquet(bars_sink)
