@@ -68,7 +68,7 @@ class TableStore:
         if schema is None:
             return df
         # Cast to the declared types; Parquet keeps no NOT NULL flags, so the
-        # declaration, not the file, is the reference.
+        # declaration, not the file, is the authority.
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name)
                           for f in schema.fields])
 

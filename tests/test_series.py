@@ -10,7 +10,7 @@ from tests.helpers import close_to, column, panel
 CLOSES = [10, 11, 13, 12, 15, 14, 18, 17]
 
 
-def test_returns_on_reference_series(spark):
+def test_returns_on_sample_series(spark):
     df = series.returns(panel(spark, CLOSES))
     close_to(column(df, "returns"),
              [None, 0.1, 0.181818, -0.076923, 0.25, -0.066667, 0.285714, -0.055556])
