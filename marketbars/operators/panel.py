@@ -175,17 +175,15 @@ def to_wide(panel: DataFrame, symbols: list[str] | None = None,
     """Time × symbol matrix for export: one row per ts, one column per symbol.
 
     Its width is the number of symbols, so it is an export format, not a
-    working one. A repeated ``(symbol, ts)`` is an error, as in a pivot.
+    working one. A repeated ``(symbol, ts)`` fails the job, as in a pivot; the
+    check is part of the pivot's own aggregate.
     """
-    dupes = panel.groupBy("symbol", "ts").count().filter("count > 1")
-    checked = panel.join(dupes.select("symbol", "ts", F.lit(True).alias("_dup")),
-                         ["symbol", "ts"], "left") \
-        .withColumn(value, F.when(F.col("_dup").isNull(), F.col(value))
-                    .otherwise(F.raise_error(F.lit("repeated (symbol, ts) in pivot input"))
-                               .cast("double")))
-    grouped = checked.groupBy("ts")
+    grouped = panel.groupBy("ts")
     pivoted = grouped.pivot("symbol", symbols) if symbols is not None else grouped.pivot("symbol")
-    return pivoted.agg(F.first(value)).orderBy("ts")
+    cell = F.when(F.count(F.lit(1)) > 1,
+                  F.raise_error(F.lit("repeated (symbol, ts) in pivot input")).cast("double")) \
+        .otherwise(F.first(value))
+    return pivoted.agg(cell).orderBy("ts")
 
 
 def quote_volume(bars: DataFrame, instruments: DataFrame, quote: str = "USDT") -> DataFrame:

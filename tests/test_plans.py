@@ -43,3 +43,11 @@ def test_panel_alignment_needs_no_join(spark, small_dir):
 def test_page_level_facts_need_no_shuffle(spark, small_dir):
     text = plan(ingest.page_bounds(spark, small_dir))
     assert "hashpartitioning" not in text
+
+
+def test_calendar_reuses_the_panel_shuffle(spark, small_dir):
+    df = research.daily_returns(spark, small_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final
+    assert "ReusedExchange" in final

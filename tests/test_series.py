@@ -145,3 +145,13 @@ def test_small_panel_helpers(spark):
     paired = evaluation.join_forward_returns(df.withColumn("forecast", F.lit(1.0)), rets)
     assert paired.count() == 1
     assert ingest.concat_pages(df, df, df).count() == 9
+
+
+def test_wide_matrix_and_repeated_keys(spark):
+    from marketbars.operators import panel as P
+
+    df = panel(spark, [1, 2, 3]).unionByName(panel(spark, [4, None, 6], symbol="BBBUSDT"))
+    rows = P.to_wide(df).collect()
+    assert [(r["AAAUSDT"], r["BBBUSDT"]) for r in rows] == [(1.0, 4.0), (2.0, None), (3.0, 6.0)]
+    with pytest.raises(Exception):
+        P.to_wide(df.unionByName(panel(spark, [9]))).collect()
