@@ -175,15 +175,17 @@ def to_wide(panel: DataFrame, symbols: list[str] | None = None,
     """Time × symbol matrix for export: one row per ts, one column per symbol.
 
     Its width is the number of symbols, so it is an export format, not a
-    working one. A repeated ``(symbol, ts)`` fails the job, as in a pivot; the
-    check is part of the pivot's own aggregate.
+    working one. A repeated ``(symbol, ts)`` fails the job, as in a pivot. Rows
+    are clustered by ts once; the repeat check (per ts and symbol) and the pivot
+    (per ts) both run on that clustering.
     """
-    grouped = panel.groupBy("ts")
+    cells = panel.repartition("ts").groupBy("ts", "symbol").agg(
+        F.when(F.count(F.lit(1)) > 1,
+               F.raise_error(F.lit("repeated (symbol, ts) in pivot input")).cast("double"))
+        .otherwise(F.first(value)).alias(value))
+    grouped = cells.groupBy("ts")
     pivoted = grouped.pivot("symbol", symbols) if symbols is not None else grouped.pivot("symbol")
-    cell = F.when(F.count(F.lit(1)) > 1,
-                  F.raise_error(F.lit("repeated (symbol, ts) in pivot input")).cast("double")) \
-        .otherwise(F.first(value))
-    return pivoted.agg(cell).orderBy("ts")
+    return pivoted.agg(F.first(value)).orderBy("ts")
 
 
 def quote_volume(bars: DataFrame, instruments: DataFrame, quote: str = "USDT") -> DataFrame:

@@ -81,8 +81,16 @@ class TableStore:
         return True
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows in one write; the table's existing files are untouched."""
-        df.write.mode("append").parquet(self.path(name))
+        """Append rows in one write; the table's existing files are untouched.
+
+        The table must be a folder of part files; a table kept as one Parquet
+        file is read-only here (copy it into a folder to make it writable).
+        """
+        path = self.path(name)
+        fs, hpath, _ = _jvm_fs(self.spark, path)
+        if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+            raise ValueError(f"{path} is a single file; appends need a folder table")
+        df.write.mode("append").parquet(path)
 
     def rewrite(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the next version of ``name`` and make it current.

@@ -244,3 +244,16 @@ def test_setup_leaves_existing_tables(spark, scratch):
     fresh = os.path.join(scratch, "fresh")
     upkeep.setup_bar_tables(spark, fresh)
     assert TableStore(spark, fresh).read("instruments").count() == 0
+
+
+def test_single_file_tables_are_read_only(spark, scratch):
+    from marketbars.sources.store import TableStore
+
+    src = os.path.join(scratch, "staging")
+    spark.createDataFrame([bar(1, T0)], schemas.DAILY_BARS).coalesce(1).write.parquet(src)
+    part = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
+    os.link(os.path.join(src, part), os.path.join(scratch, "daily_bars.parquet"))
+    store = TableStore(spark, scratch)
+    assert store.read("daily_bars").count() == 1
+    with pytest.raises(ValueError):
+        store.append("daily_bars", store.read("daily_bars"))
