@@ -54,14 +54,19 @@ def join_forward_returns(forecasts: DataFrame, returns: DataFrame,
 
 def qq_pairs(df: DataFrame, x: str, y: str, by: str = "symbol") -> DataFrame:
     """Two-sample Q-Q data: the i-th smallest ``x`` against the i-th smallest
-    ``y`` over each group's complete pairs."""
-    pairs = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(by, x, y)
-    xs = pairs.select(by, F.row_number().over(Window.partitionBy(by).orderBy(x)).alias("rank"),
-                      F.col(x).alias("forecast_quantile"))
-    ys = pairs.select(by, F.row_number().over(Window.partitionBy(by).orderBy(y)).alias("rank"),
-                      F.col(y).alias("return_quantile"))
-    return xs.join(ys, [by, "rank"]).select(by, F.col("rank").cast("int"),
-                                              "forecast_quantile", "return_quantile")
+    ``y`` over each group's complete pairs.
+
+    Each group's two sorted value arrays (bounded by the group's rows, one per
+    day for a symbol) are zipped and exploded: no join, and no shuffle beyond
+    the grouping the panel already has.
+    """
+    pairs = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
+    sorted_ = pairs.groupBy(by).agg(F.sort_array(F.collect_list(x)).alias("_xs"),
+                                    F.sort_array(F.collect_list(y)).alias("_ys"))
+    zipped = sorted_.select(by, F.posexplode(F.arrays_zip("_xs", "_ys")).alias("_i", "_p"))
+    return zipped.select(by, (F.col("_i") + 1).cast("int").alias("rank"),
+                         F.col("_p._xs").alias("forecast_quantile"),
+                         F.col("_p._ys").alias("return_quantile"))
 
 
 def equity_curve(df: DataFrame, strategy_return: str, out: str = "equity") -> DataFrame:
