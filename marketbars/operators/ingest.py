@@ -65,7 +65,8 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a batch input that arrives in fewer partitions than there are
     cores (a few large landed files) before the JSON work, which is CPU-bound
     per page. Large inputs already have many splits and are left alone;
-    streams are left alone."""
+    streams are left alone. Meant for scans and filters of the landed table:
+    counting the partitions of a shuffled input would run its shuffle."""
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -100,9 +100,9 @@ def backfill_new_perpetuals(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, root)
     active = ingest.active_perpetuals(store.read("exchange_info"))
     register(store, active)
-    responses = store.read("kline_responses").join(active, "symbol", "left_semi")
-    pages = ingest.parse_pages(responses.filter(
-        (F.col("market") == "futures") & (F.col("bar_interval") == "1d") & (F.col("cursor_kind") == "endTime")))
+    walks = store.read("kline_responses").filter(
+        (F.col("market") == "futures") & (F.col("bar_interval") == "1d") & (F.col("cursor_kind") == "endTime"))
+    pages = ingest.parse_pages(walks).join(active, "symbol", "left_semi")
     _append_rejects(store, ingest.rejects_of(pages))
     history = ingest.stitch_history(pages, ["symbol"])
     out = append(store, history)
