@@ -101,6 +101,14 @@ def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
         F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))))
 
 
+def without_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with every secret in ``text`` masked; other columns, rows and null texts stay."""
+    text = F.col("text")
+    spans = F.array_sort(F.concat(F.filter(matches(text, ASSIGNMENT, "assign", 0, 2), lambda m: F.length(m["value"]) >= 12),
+                                  matches(text, ACCESS_KEY, "access", 1), matches(text, HEX, "hex", 2), random_strings(text)))
+    return docs.withColumn("_spans", spans).withColumn("text", redacted(text, F.col("_spans"))).select(*docs.columns)
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda m: F.concat_ws(":", m["kind"], m["start"], m["end"])), ",")
 

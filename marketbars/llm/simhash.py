@@ -85,6 +85,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     return salted_join(marked, of_fp, "fp").select("doc_id", "fp", "component_id")
 
 
+def one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with only the smallest doc_id of each group, once; rows without doc_id all stay."""
+    named = docs.where("doc_id is not null")
+    kept = near_duplicate_groups(named, words, max_bits).select(F.col("component_id").alias("doc_id")).distinct()
+    return named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicate_groups(read_documents(spark, data_dir))
