@@ -13,7 +13,9 @@ NEIGHBOURS = 20
 QUERY_STEP = 20
 SAMPLE_VECTORS = 20_000
 MOST_LISTS = 1000
-PROBES = 32
+#: Share of true neighbours in the sample that the probed lists must hold.
+COVERAGE = 0.97
+TRIAL_QUERIES = 200
 BLOCK_DIMENSIONS = 16
 #: Width of the hypothesis test: larger values abandon fewer candidates wrongly.
 CONFIDENCE = 2.1
@@ -45,6 +47,17 @@ def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.hstack([vectors, rest[:, None]])
 
 
+def probes_needed(sample: np.ndarray, longest: float, centres: np.ndarray, neighbours: int, coverage: float) -> int:
+    """Lists to probe so that trial queries from the sample meet enough of their true neighbours there."""
+    trial = sample[:TRIAL_QUERIES]
+    wanted = min(neighbours + 1, len(sample))
+    true = np.argpartition(-(trial @ sample.T), wanted - 1, axis=1)[:, :wanted]
+    holder = closest(lifted(sample, longest), centres, 1)[:, 0]
+    distance = (centres ** 2).sum(axis=1) - 2 * np.hstack([trial, np.zeros((len(trial), 1))]) @ centres.T
+    place = np.argsort(np.argsort(distance, axis=1), axis=1)
+    return int(np.quantile(np.take_along_axis(place, holder[true], axis=1), coverage)) + 1
+
+
 def rotation(dimensions: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(9).normal(size=(dimensions, dimensions)))[0]
 
@@ -72,11 +85,12 @@ def adaptive_scan(query: np.ndarray, rows: np.ndarray, wanted: int) -> np.ndarra
     return np.concatenate([np.flatnonzero(known <= limit * (1 + 1e-9)), live])
 
 
-def nearest(vectors: DataFrame, neighbours: int = NEIGHBOURS, query_step: int = QUERY_STEP, probes: int = PROBES) -> DataFrame:
+def nearest(vectors: DataFrame, neighbours: int = NEIGHBOURS, query_step: int = QUERY_STEP,
+            coverage: float = COVERAGE) -> DataFrame:
     """``(query_id, rank, vec_id, score)`` for every row whose vec_id ``query_step`` divides.
 
     Equal vectors are searched once, with the smallest ids that can rank. Lists
-    are fitted on a bounded sample and hold every vector; long lists and their
+    are fitted on a bounded sample, which also tells how many to probe, and hold every vector; long lists and their
     queries are split into blocks. Vectors that are null, zero, without id or
     with null or non-finite components take no part; nor do those whose length
     differs from the most common one.
@@ -99,6 +113,7 @@ def nearest(vectors: DataFrame, neighbours: int = NEIGHBOURS, query_step: int =
     total, longest = classes.agg(F.count("*"), F.max(norm)).first()
     sample = np.array([r["v"] for r in classes.orderBy(F.xxhash64("v")).limit(SAMPLE_VECTORS).select("v").collect()])
     centres = centroids(lifted(sample, longest), max(1, min(int(np.sqrt(total)), MOST_LISTS, len(sample))))
+    probes = probes_needed(sample, longest, centres, neighbours, coverage)
 
     def lists(count: int, query: bool):
         @F.pandas_udf("array<int>")

@@ -13,7 +13,8 @@ from marketbars.llm.quality import labelled_sample, scored
 WINDOW, STRIDE = 32, 16
 HIDDEN = 8
 EPOCHS = 30
-GRAMS = 3
+#: Lengths of the character n-grams; the longer ones catch word stems.
+GRAMS = (3, 5, 7)
 CACHED_WORDS = 300_000
 
 
@@ -23,7 +24,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def grams(word: str) -> set[str]:
     padded = f"<{word}>"
-    return {padded[i:i + GRAMS] for i in range(len(padded) - GRAMS + 1)}
+    return {padded[i:i + n] for n in GRAMS for i in range(len(padded) - n + 1)}
 
 
 def evidence(documents: list[set[str]], labels: np.ndarray) -> dict[str, float]:
