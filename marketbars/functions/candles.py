@@ -15,11 +15,18 @@ from marketbars.functions.columns import col_
 # Item types of a well-formed candle: open time, open, high, low, close, volume.
 CANDLE_FIELDS = ["opentime", "open", "high", "low", "close", "volume"]
 CANDLE_MIN_ITEMS = 6
+BODY_END = "end of body"
 
 
 def parse_body(body: str | Column) -> Column:
-    """The body as a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(col_(body))
+    """The body as a VARIANT, NULL when it is not one valid JSON value.
+
+    The parser stops after the first value, so the body is parsed as the first
+    of two items: text after it would move or hide the closing mark.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), col_(body), F.lit(f',"{BODY_END}"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == BODY_END
+    return F.when(whole & F.try_variant_get(pair, "$[2]", "variant").isNull(), F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def variant_type(v: Column) -> Column:

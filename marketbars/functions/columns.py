@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Stored prices and volume are text with 8 decimals. Prices fit 10 integer
-# digits, volumes 20.
-PRICE_DECIMAL = "decimal(18,8)"
+# Stored prices and volume are text with 8 decimals. Prices get all the integer
+# digits a decimal has (tokens quoted by the billion reach 10^17), volumes 20.
+PRICE_DECIMAL = "decimal(38,8)"
 VOLUME_DECIMAL = "decimal(28,8)"
 
 
@@ -16,7 +16,7 @@ def col_(c: str | Column) -> Column:
 
 
 def price_decimal(c: str | Column) -> Column:
-    """Price text as DECIMAL(18,8); text that is not a decimal gives NULL."""
+    """Price text as DECIMAL(38,8); text that is not a decimal gives NULL."""
     return col_(c).try_cast(PRICE_DECIMAL)
 
 
@@ -39,16 +39,15 @@ def epoch_ms_to_ts(c: str | Column) -> Column:
 
 
 def exact_product(price: str | Column, volume: str | Column) -> Column:
-    """``price × volume`` computed exactly on the decimal texts, as a double.
+    """``price × volume`` from the decimal texts, as a double.
 
     DECIMAL(16,8) × DECIMAL(21,8) fits DECIMAL(38,16), so the product keeps all
     16 decimals. Values too wide for that (prices of 10^8 and more, volumes of
-    10^13 and more) use DECIMAL(18,8) × DECIMAL(28,8), which Spark rounds to 7
-    decimals; such products are at least 10^5 in size, so the double is the same.
+    10^13 and more) are multiplied as doubles, which keeps 15 digits however
+    large one side and small the other.
     """
     narrow = col_(price).try_cast("decimal(16,8)") * col_(volume).try_cast("decimal(21,8)")
-    wide = price_decimal(price) * volume_decimal(volume)
-    return F.coalesce(narrow.cast("double"), wide.cast("double"))
+    return F.coalesce(narrow.cast("double"), price_double(price) * volume_double(volume))
 
 
 def safe_div(a: Column, b: Column) -> Column:

@@ -19,14 +19,10 @@ from marketbars.functions.columns import (ends_with, epoch_ms_to_ts, exact_produ
 BAR_COLUMNS = ["coin_id", "opentime", "openprice", "highprice", "lowprice",
                "closeprice", "volume"]
 
-# Longest calendar inlined into the plan as one array: about 270 years of
-# daily bars.
-MAX_INLINE_CALENDAR = 100_000
-
 
 def decode_bars(bars: DataFrame) -> DataFrame:
     """Typed bars: open time to a UTC timestamp, price and volume text to
-    doubles through DECIMAL(18,8) and DECIMAL(28,8). Every row is kept."""
+    doubles through DECIMAL(38,8) and DECIMAL(28,8). Every row is kept."""
     return bars.select(
         "coin_id",
         epoch_ms_to_ts("opentime").alias("ts"),
@@ -101,8 +97,7 @@ def load_panel(bars: DataFrame, instruments: DataFrame, quote: str = "USDT",
     return out.select(*cols)
 
 
-def align_calendar(panel: DataFrame, value_columns: list[str] | None = None,
-                   method: str = "inline") -> DataFrame:
+def align_calendar(panel: DataFrame, value_columns: list[str] | None = None) -> DataFrame:
     """Give every symbol a row for every timestamp any symbol has, with NULL
     values where it has no bar (what a time × symbol pivot does to each series).
 
@@ -112,22 +107,8 @@ def align_calendar(panel: DataFrame, value_columns: list[str] | None = None,
     symbols) is one scalar subquery over those maps, exploded per symbol and
     looked up in the map. So alignment needs no join, and its output stays
     hash-partitioned by symbol for the per-symbol windows that follow.
-
-    With ``method="inline"`` a calendar longer than ``MAX_INLINE_CALENDAR``
-    fails the job rather than exhausting memory. ``method="join"`` is the way
-    for longer calendars: each symbol is paired with the calendar's years, the
-    calendar is joined back on the year, and the bars on ``(symbol, ts)``.
     """
     value_columns = value_columns or [c for c in panel.columns if c not in ("symbol", "ts")]
-    if method == "join":
-        days = panel.select("ts").distinct().withColumn("year", F.year("ts"))
-        year_list = days.select(F.sort_array(F.collect_set("year"))).scalar()
-        grid = panel.select("symbol").distinct() \
-            .select("symbol", F.explode(year_list).alias("year")) \
-            .join(days, "year").select("symbol", "ts")
-        return grid.join(panel, ["symbol", "ts"], "left").select("symbol", "ts", *value_columns)
-    if method != "inline":
-        raise ValueError(f"unknown method {method!r}")
     values = F.struct(*[F.col(c) for c in value_columns])
     # An explicit partition count: adaptive execution would otherwise size this
     # shuffle by the compact per-symbol maps and run the exploded grid (and the
@@ -136,12 +117,7 @@ def align_calendar(panel: DataFrame, value_columns: list[str] | None = None,
     by_symbol = panel.repartition(partitions, "symbol").groupBy("symbol").agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("ts"), values))).alias("_bars"))
     days = by_symbol.select(F.explode(F.map_keys("_bars")).alias("ts")).distinct()
-    collected = F.sort_array(F.collect_list("ts"))
-    calendar = days.select(
-        F.when(F.size(collected) <= MAX_INLINE_CALENDAR, collected)
-        .otherwise(F.raise_error(F.lit(
-            "calendar too long to inline; use align_calendar(method='join')"))
-            .cast("array<timestamp>"))).scalar()
+    calendar = days.select(F.sort_array(F.collect_list("ts"))).scalar()
     grid = by_symbol.select("symbol", "_bars", F.explode(calendar).alias("ts"))
     looked_up = F.element_at(F.col("_bars"), F.col("ts"))
     return grid.select("symbol", "ts", *[looked_up[c].alias(c) for c in value_columns])

@@ -15,12 +15,14 @@ def average_quote_volume(quote_volume: DataFrame) -> DataFrame:
 
 
 def _label(value: str, edges: str, labels, merge: bool):
+    # Means of doubles can differ in the last digit between two passes, so a
+    # value just above the top edge still belongs to the last label.
     distinct = F.array_distinct(F.col(edges))
     if not merge:
         distinct = F.when(F.size(distinct) == len(labels) + 1, distinct).otherwise(
             F.raise_error(F.lit("liquidity quartile edges are not unique")).cast("array<double>"))
     below = F.size(F.filter(distinct, lambda e: e < F.col(value)))
-    bucket = F.when(F.size(distinct) > 1, F.greatest(below - 1, F.lit(0)))
+    bucket = F.when(F.size(distinct) > 1, F.least(F.greatest(below - 1, F.lit(0)), F.lit(len(labels) - 1)))
     return F.element_at(F.array(*[F.lit(x) for x in labels]), (bucket + 1).cast("int"))
 
 

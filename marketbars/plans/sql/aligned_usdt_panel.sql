@@ -7,14 +7,14 @@ long_enough AS (
 ),
 ranked AS (
   SELECT symbol, opentime,
-         TRY_CAST(closeprice AS DECIMAL(18,8)) AS c,
-         TRY_CAST(highprice AS DECIMAL(18,8)) AS h,
-         TRY_CAST(lowprice AS DECIMAL(18,8)) AS l,
+         TRY_CAST(closeprice AS DECIMAL(38,8)) AS c,
+         TRY_CAST(highprice AS DECIMAL(38,8)) AS h,
+         TRY_CAST(lowprice AS DECIMAL(38,8)) AS l,
          row_number() OVER (PARTITION BY symbol, opentime
                             ORDER BY TRY_CAST(volume AS DECIMAL(28,8)) DESC NULLS LAST,
-                                     TRY_CAST(closeprice AS DECIMAL(18,8)) DESC NULLS LAST,
-                                     TRY_CAST(highprice AS DECIMAL(18,8)) DESC NULLS LAST,
-                                     TRY_CAST(lowprice AS DECIMAL(18,8)) DESC NULLS LAST) AS rn
+                                     TRY_CAST(closeprice AS DECIMAL(38,8)) DESC NULLS LAST,
+                                     TRY_CAST(highprice AS DECIMAL(38,8)) DESC NULLS LAST,
+                                     TRY_CAST(lowprice AS DECIMAL(38,8)) DESC NULLS LAST) AS rn
   FROM stored
   WHERE ends_with(symbol, 'USDT') AND coin_id IN (SELECT coin_id FROM long_enough)
 ),

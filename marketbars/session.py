@@ -25,6 +25,8 @@ def build_session(master: str | None = None, app_name: str = "marketbars",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Exchange answers may repeat an object key; the last one counts.
+        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:

@@ -22,6 +22,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from dataclasses import dataclass
+from itertools import count
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -77,13 +78,15 @@ class Endpoints:
 
 
 def _first_open_time(body: str | None) -> int | None:
+    """Open time of the page's first well-formed candle."""
     try:
         page = json.loads(body) if body else None
     except ValueError:
         return None
-    if isinstance(page, list) and page and isinstance(page[0], list) and page[0] \
-            and isinstance(page[0][0], int) and not isinstance(page[0][0], bool):
-        return page[0][0]
+    for candle in page if isinstance(page, list) else []:
+        if isinstance(candle, list) and len(candle) >= 6 and type(candle[0]) is int \
+                and all(isinstance(x, str) for x in candle[1:6]):
+            return candle[0]
     return None
 
 
@@ -99,13 +102,13 @@ def _now():
     return pd.Timestamp.now(tz="UTC").tz_localize(None)
 
 
-def walk_backward(row: dict, transport, endpoints: Endpoints, run_id: int, max_pages: int) -> list[dict]:
+def walk_backward(row: dict, transport, endpoints: Endpoints, run_id: int) -> list[dict]:
     """Pages ending at a cursor, walking back until a page starts at its own
     cursor (futures) or is shorter than the limit (spot), or a request fails."""
     out = []
     cursor = int(row["cursor_ms"])
     limit = int(row["page_limit"])
-    for page_no in range(1, max_pages + 1):
+    for page_no in count(1):
         params = {"symbol": row["symbol"], "interval": row["bar_interval"], "limit": limit, "endTime": cursor}
         status, body = transport(endpoints.klines(row["market"]), params)
         out.append(dict(run_id=run_id, market=row["market"], endpoint="klines", symbol=row["symbol"],
@@ -122,13 +125,13 @@ def walk_backward(row: dict, transport, endpoints: Endpoints, run_id: int, max_p
     return out
 
 
-def walk_forward(row: dict, transport, endpoints: Endpoints, run_id: int, max_pages: int) -> list[dict]:
+def walk_forward(row: dict, transport, endpoints: Endpoints, run_id: int) -> list[dict]:
     """Pages starting at a coin's mark, paging forward until a page is not
     full (caught up) or a request fails."""
     out = []
     cursor = int(row["cursor_ms"])
     limit = int(row["page_limit"])
-    for page_no in range(1, max_pages + 1):
+    for page_no in count(1):
         params = {"symbol": row["symbol"], "interval": row["bar_interval"], "limit": limit, "startTime": cursor}
         status, body = transport(endpoints.klines(row["market"]), params)
         out.append(dict(run_id=run_id, market=row["market"], endpoint="klines", symbol=row["symbol"],
@@ -149,25 +152,25 @@ def walk_forward(row: dict, transport, endpoints: Endpoints, run_id: int, max_pa
 
 
 def fetch_pages(requests, transport=None, endpoints: Endpoints | None = None, run_id: int = 0,
-                max_pages: int = 10_000):
+                partitions: int | None = None):
     """Run every request walk and return raw response rows (no response id).
 
     ``requests`` has ``market, symbol, bar_interval, cursor_kind, cursor_ms,
     page_limit``: ``endTime`` rows walk backward from the cursor,
-    ``startTime`` rows forward. Walks are spread over tasks by symbol.
+    ``startTime`` rows forward. Walks are spread evenly over ``partitions``
+    tasks, by default the shuffle partitions of the session.
     """
     transport = transport or offline_transport
     endpoints = endpoints or Endpoints()
 
     def run(batches):
         for pdf in batches:
-            rows = []
             for row in pdf.to_dict("records"):
                 walk = walk_backward if row["cursor_kind"] == "endTime" else walk_forward
-                rows.extend(walk(row, transport, endpoints, run_id, max_pages))
-            yield pd.DataFrame(rows, columns=RESPONSE_COLUMNS)
+                yield pd.DataFrame(walk(row, transport, endpoints, run_id), columns=RESPONSE_COLUMNS)
 
-    spread = requests.repartition("symbol")
+    # An explicit count: adaptive execution would merge these few small rows into one task.
+    spread = requests.repartition(partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return spread.mapInPandas(run, schema=RESPONSE_SCHEMA)
 
 
