@@ -12,7 +12,8 @@ from marketbars.llm.quality import labelled_sample, scored
 
 WINDOW, STRIDE = 32, 16
 HIDDEN = 8
-EPOCHS = 30
+EPOCHS = 20
+FOLDS = 4
 #: Lengths of the character n-grams; the longer ones catch word stems.
 GRAMS = (3, 5, 7)
 CACHED_WORDS = 300_000
@@ -132,14 +133,21 @@ def fit(texts: list[str], labels: list[int], epochs: int = EPOCHS) -> Network:
     """Train on document labels: each epoch learns from the highest-scoring window of every document."""
     rng, y = np.random.default_rng(3), np.array(labels, int)
     words = [{w.lower().strip(".,;:!?*#$%&|()\"'") for w in t.split()} for t in texts]
-    model = Network(evidence(words, y), evidence([set().union(*map(grams, w)) if w else set() for w in words], y))
+    pieces = [set().union(*map(grams, w)) if w else set() for w in words]
+    model = Network(evidence(words, y), evidence(pieces, y))
     shapes = {"a": (2 * HIDDEN,), "o": (2 * HIDDEN,), "bias": (1,)}
     for d in "fb":
         shapes |= {"x" + d: (5, 3 * HIDDEN), "h" + d: (HIDDEN, 3 * HIDDEN), "c" + d: (3 * HIDDEN,)}
     model.weights = {k: rng.normal(0, 0.3, s).astype(np.float32) for k, s in shapes.items()}
     if not len(y):
         return model
-    parts = [model.windows(t) for t in texts]
+    # Documents are read with the evidence of the other folds, as unseen ones will be.
+    parts: list[np.ndarray] = [np.zeros(0)] * len(y)
+    for f in range(FOLDS):
+        others = [i for i in range(len(y)) if i % FOLDS != f]
+        reader = Network(evidence([words[i] for i in others], y[others]), evidence([pieces[i] for i in others], y[others]))
+        for i in range(f, len(y), FOLDS):
+            parts[i] = reader.windows(texts[i])
     # Before the network has learnt anything, the window with the strongest word stands for its document.
     chosen = np.stack([p[p[:, :, 0].max(axis=1).argmax()] for p in parts])
     moments = {k: [0.0, 0.0] for k in shapes}
