@@ -5,19 +5,22 @@ Everything here is a column expression, so the scan runs inside the JVM.
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marketbars.llm.common import read_documents, texts
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
-HEX = "[0-9a-f]{16,}"
-CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
+#: A run is tried from its first character only, so long words are read once.
+HEX = "(?<![0-9a-f])[0-9a-f]{16,}+"
+CANDIDATE = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
 #: Least entropy in bits per character that marks a window, by character class.
 HEX_BITS, MIXED_BITS = 3.0, 3.8
 #: Identifiers and placeholders that are no secrets however random they look.
-ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|placeholder|^sha(1|256|512)-|^/|//|^[a-z]+([-_/][a-z]+)*[-_/]?[0-9]*$")
+ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|placeholder|^sha(1|256|512)-|^/|//|^[a-z_/-]++[0-9]*+$")
 
 
 def matches(text: Column, pattern: str, kind: str, order: int, value_group: int = 0) -> Column:
@@ -40,38 +43,34 @@ def matches(text: Column, pattern: str, kind: str, order: int, value_group: int
         F.aggregate(rows, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"]))
 
 
-def _mass(count: Column) -> Column:
-    return F.when(count > 1, count * F.log2(F.greatest(count, F.lit(1)))).otherwise(F.lit(0.0))
-
-
-def peak_entropy(codes: Column, window: int = WINDOW) -> Column:
-    """Highest Shannon entropy of any ``window`` consecutive ASCII codes.
+def peak_entropy(value: Column, window: int = WINDOW) -> Column:
+    """Highest Shannon entropy of any ``window`` consecutive characters.
 
     One character enters and one leaves per step; only their two counts change
     the sum of c*log2(c), from which the entropy follows.
     """
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("mass"), F.lit(0.0).alias("peak"))
+    growth = F.array(*[F.lit((c + 1) * log2(c + 1) - (c * log2(c) if c else 0.0)) for c in range(window)])
+    start = F.struct(F.lit("").alias("held"), F.lit(0.0).alias("mass"), F.lit(0.0).alias("peak"))
+
+    def gain(held: Column, character: Column) -> Column:
+        return F.get(growth, F.length(held) - F.length(F.replace(held, character, F.lit(""))))
 
-    def step(state: Column, i: Column) -> Column:
-        entering, leaving = F.get(codes, i), F.coalesce(F.get(codes, i - window), F.lit(-1))
-        before = F.get(state["counts"], entering)
-        out = F.coalesce(F.get(state["counts"], leaving), F.lit(0)) + (entering == leaving).cast("int")
-        mass = state["mass"] + _mass(before + 1) - _mass(before) + F.when(leaving >= 0, _mass(out - 1) - _mass(out)).otherwise(0.0)
-        counts = F.transform(state["counts"], lambda c, k: c + (k == entering).cast("int") - (k == leaving).cast("int"))
-        entropy = F.when(i >= window - 1, F.log2(F.lit(float(window))) - mass / window).otherwise(0.0)
-        return F.struct(counts.alias("counts"), mass.alias("mass"), F.greatest(state["peak"], entropy).alias("peak"))
+    def step(state: Column, entering: Column) -> Column:
+        full = F.length(state["held"]) == window
+        staying = F.when(full, F.substring(state["held"], 2, window)).otherwise(state["held"])
+        mass = state["mass"] + gain(staying, entering) - F.when(full, gain(staying, F.substring(state["held"], 1, 1))).otherwise(0.0)
+        entropy = F.when(F.length(staying) == window - 1, log2(window) - mass / window).otherwise(0.0)
+        return F.struct(F.concat(staying, entering).alias("held"), mass.alias("mass"), F.greatest(state["peak"], entropy).alias("peak"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step, lambda s: s["peak"])
+    return F.aggregate(F.split(value, ""), start, step, lambda s: s["peak"])
 
 
 def random_strings(text: Column) -> Column:
     """Spans of candidate strings with letters and digits, a window of high entropy and no allow-list match."""
     likely = F.filter(matches(text, CANDIDATE, "entropy", 3), lambda m: m["value"].rlike("[0-9]")
                       & m["value"].rlike("[A-Za-z]") & ~m["value"].rlike(ALLOWED))
-    coded = F.transform(likely, lambda m: F.struct(
-        m.alias("span"), F.transform(F.split(m["value"], ""), lambda c: F.ascii(c)).alias("codes"),
-        F.when(m["value"].rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS).alias("least")))
-    return F.transform(F.filter(coded, lambda c: peak_entropy(c["codes"]) >= c["least"]), lambda c: c["span"])
+    least = lambda m: F.when(m["value"].rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
+    return F.filter(likely, lambda m: peak_entropy(m["value"]) >= least(m))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
