@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,10 +20,13 @@ WORD = re.compile(r"\S+")
 MIXERS = np.random.default_rng(7).integers(1, 2**63, HASHES, dtype=np.uint64) | np.uint64(1)
 
 
-def shingles(words: list[str]) -> np.ndarray:
-    """Hash of the lower-cased five words from each position on."""
-    low = [w.lower() for w in words]
-    return np.fromiter((xxhash.xxh64_intdigest(" ".join(s)) for s in zip(*(low[i:] for i in range(SHINGLE_WORDS)))), np.uint64)
+def shingles(text: str) -> np.ndarray:
+    """Hash of the lower-cased five words from each position on, combined from one hash per word."""
+    words = np.fromiter(map(xxhash.xxh64_intdigest, text.lower().split()), np.uint64)
+    out = np.zeros(max(len(words) - SHINGLE_WORDS + 1, 0), np.uint64)
+    for k in range(SHINGLE_WORDS):
+        out = (out ^ (out >> np.uint64(32))) * MIXERS[0] + words[k:k + len(out)]
+    return out
 
 
 def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]]:
@@ -44,21 +48,19 @@ def windows(docs: DataFrame, passage_words: int) -> DataFrame:
     """``(doc_id, h, signature, left, right)``: a document's compact windows under every hash."""
     least = passage_words - SHINGLE_WORDS + 1
 
-    @F.pandas_udf("array<struct<h:int,signature:long,left:int,right:int>>")
-    def found(column: pd.Series) -> pd.Series:
-        out = []
-        for text in column:
-            base = shingles(text.split())
-            rows = []
-            for h, mixer in enumerate(MIXERS if len(base) >= least else []):
-                mixed = base * mixer
-                mixed ^= mixed >> np.uint64(29)
-                signed = mixed.view(np.int64)
-                rows += [{"h": h, "signature": int(signed[at]), "left": a, "right": b} for a, at, b in compact_windows(mixed, least)]
-            out.append(rows)
-        return pd.Series(out)
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [np.zeros((0, 5), np.int64)]
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                base = shingles(text)
+                for h, mixer in enumerate(MIXERS if len(base) >= least else []):
+                    mixed = base * mixer
+                    mixed ^= mixed >> np.uint64(29)
+                    left, at, right = np.array(compact_windows(mixed, least)).T
+                    rows.append(np.column_stack([np.full(len(at), doc_id), np.full(len(at), h), mixed.view(np.int64)[at], left, right]))
+            yield pd.DataFrame(np.concatenate(rows), columns=["doc_id", "h", "signature", "left", "right"])
 
-    return docs.select("doc_id", F.explode(found("text")).alias("w")).select("doc_id", "w.*")
+    return docs.select("doc_id", "text").mapInPandas(found, "doc_id long, h int, signature long, left int, right int")
 
 
 def shared_stretch(spans: list, least: int, needed: int) -> bool:
@@ -72,13 +74,13 @@ def shared_stretch(spans: list, least: int, needed: int) -> bool:
     return False
 
 
-def matching_spans(text: str, source: str, passage_words: int, similarity: float) -> list[dict]:
-    """Stretches of ``text`` of enough words whose shingles, by ``similarity``, also stand in ``source``."""
-    places = [m.span() for m in WORD.finditer(text)]
-    hits = np.flatnonzero(np.isin(shingles(text.split()), shingles(source.split())))
+def matching_spans(text: str, source: np.ndarray, passage_words: int, similarity: float) -> list[dict]:
+    """Stretches of ``text`` of enough words whose shingles, by ``similarity``, are among those of ``source``."""
+    hits = np.flatnonzero(np.isin(shingles(text), source))
     out, least = [], passage_words - SHINGLE_WORDS + 1
     if not len(hits):
         return out
+    places = [m.span() for m in WORD.finditer(text)]
     # A changed word breaks five shingles, so hits belong together across gaps of up to two changes.
     for run in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * SHINGLE_WORDS + 1) + 1):
         length = int(run[-1] - run[0]) + 1
@@ -115,7 +117,9 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, simil
 
     @F.pandas_udf("array<struct<start:int,end:int>>")
     def verified(text: pd.Series, source: pd.Series) -> pd.Series:
-        return pd.Series([matching_spans(a, b, passage_words, similarity) for a, b in zip(text, source)])
+        # Many documents share a source, so each one is hashed once a batch.
+        known = {s: shingles(s) for s in source.unique()}
+        return pd.Series([matching_spans(a, known[b], passage_words, similarity) for a, b in zip(text, source)])
 
     sources = whole.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source"))
     return (pairs.join(whole, "doc_id").join(sources, "source_id")
