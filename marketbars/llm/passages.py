@@ -14,10 +14,11 @@ from marketbars.llm.common import read_documents, stored
 
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 50
-HASHES, NEEDED = 3, 2
 SIMILARITY = 0.8
+KEYS = 10
 WORD = re.compile(r"\S+")
-MIXERS = np.random.default_rng(7).integers(1, 2**63, HASHES, dtype=np.uint64) | np.uint64(1)
+WORD_MIXER = np.uint64(0x9E3779B97F4A7C15)
+MIXERS = np.random.default_rng(7).integers(1, 2**32, 2 * KEYS, dtype=np.uint32) | np.uint32(1)
 
 
 def shingles(text: str) -> np.ndarray:
@@ -25,53 +26,45 @@ def shingles(text: str) -> np.ndarray:
     words = np.fromiter(map(xxhash.xxh64_intdigest, text.lower().split()), np.uint64)
     out = np.zeros(max(len(words) - SHINGLE_WORDS + 1, 0), np.uint64)
     for k in range(SHINGLE_WORDS):
-        out = (out ^ (out >> np.uint64(32))) * MIXERS[0] + words[k:k + len(out)]
+        out = (out ^ (out >> np.uint64(32))) * WORD_MIXER + words[k:k + len(out)]
     return out
 
 
-def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """Nodes ``(left, minimum, right)`` of the Cartesian tree that span ``least`` values or more.
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of every ``width`` consecutive values along the last axis."""
+    span = 1
+    while 2 * span <= width:
+        values, span = np.minimum(values[..., :-span], values[..., span:]), 2 * span
+    rest = width - span
+    return np.minimum(values[..., :-rest], values[..., rest:]) if rest else values
 
-    Every stretch of that length has its minimum at exactly one node that covers it.
+
+def stretch_keys(base: np.ndarray, least: int) -> np.ndarray:
+    """Keys of every stretch of ``least`` shingles: per pair of hashes, the two minima in one number.
+
+    Neighbouring stretches mostly have the same minima, and are then named once.
     """
-    found, open_ranges = [], [(0, len(values))]
-    while open_ranges:
-        left, right = open_ranges.pop()
-        if right - left >= least:
-            at = left + int(values[left:right].argmin())
-            found.append((left, at, right - 1))
-            open_ranges += [(left, at), (at + 1, right)]
-    return found
-
-
-def windows(docs: DataFrame, passage_words: int) -> DataFrame:
-    """``(doc_id, h, signature, left, right)``: a document's compact windows under every hash."""
+    mixed = (base >> np.uint64(32)).astype(np.uint32) * MIXERS[:, None]
+    mixed ^= mixed >> np.uint32(15)
+    low = sliding_minima(mixed * MIXERS[::-1, None], least)
+    fresh = np.ones((KEYS, low.shape[1]), bool)
+    changed = low[:, 1:] != low[:, :-1]
+    fresh[:, 1:] = changed[::2] | changed[1::2]
+    return (low[::2][fresh].astype(np.int64) << 32) | low[1::2][fresh]
+
+
+def keyed_stretches(docs: DataFrame, passage_words: int) -> DataFrame:
+    """``(key, doc_id)``: the keys of all stretches as long as a passage."""
     least = passage_words - SHINGLE_WORDS + 1
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [np.zeros((0, 5), np.int64)]
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                base = shingles(text)
-                for h, mixer in enumerate(MIXERS if len(base) >= least else []):
-                    mixed = base * mixer
-                    mixed ^= mixed >> np.uint64(29)
-                    left, at, right = np.array(compact_windows(mixed, least)).T
-                    rows.append(np.column_stack([np.full(len(at), doc_id), np.full(len(at), h), mixed.view(np.int64)[at], left, right]))
-            yield pd.DataFrame(np.concatenate(rows), columns=["doc_id", "h", "signature", "left", "right"])
-
-    return docs.select("doc_id", "text").mapInPandas(found, "doc_id long, h int, signature long, left int, right int")
-
-
-def shared_stretch(spans: list, least: int, needed: int) -> bool:
-    """Whether windows of ``needed`` different hashes overlap over ``least`` positions."""
-    events = sorted([(s["left"], 1, s["h"]) for s in spans] + [(s["right"] - least + 2, 0, s["h"]) for s in spans])
-    depth = [0] * HASHES
-    for _, opens, h in events:
-        depth[h] += 1 if opens else -1
-        if sum(d > 0 for d in depth) >= needed:
-            return True
-    return False
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at:at + 500]
+                keys = [stretch_keys(base, least) if len(base) >= least else np.zeros(0, np.int64) for base in map(shingles, part["text"])]
+                yield pd.DataFrame({"key": np.concatenate(keys), "doc_id": np.repeat(part["doc_id"].to_numpy(), [len(k) for k in keys])})
+
+    return docs.select("doc_id", "text").mapInPandas(found, "key long, doc_id long")
 
 
 def matching_spans(text: str, source: np.ndarray, passage_words: int, similarity: float) -> list[dict]:
@@ -96,24 +89,16 @@ def matching_spans(text: str, source: np.ndarray, passage_words: int, similarity
 def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, source_id, start, end)``: passages that an earlier document has too.
 
-    Windows with equal signatures are tied to the smallest doc_id that has the
-    signature, never to each other. Pairs of documents with overlapping windows
-    under enough hashes are verified on their whole texts. Offsets are code
-    points, end exclusive. Rows without doc_id or text take no part; of rows
-    that share a doc_id, the first text counts.
+    Documents with an equal key are tied to the smallest doc_id that has it,
+    never to each other. A key joins the minima of two hashes, so a line that
+    many documents have seldom decides it alone. Every tied pair is verified on
+    its whole texts. Offsets are code points, end exclusive. Rows without doc_id
+    or text take no part; of rows that share a doc_id, the first text counts.
     """
-    least = passage_words - SHINGLE_WORDS + 1
     whole = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    spans = stored(windows(whole, passage_words))
-    first = spans.groupBy("signature").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id")
-    met = spans.join(stored(first.drop("last_id")), "signature").where("doc_id > source_id")
-
-    @F.pandas_udf("boolean")
-    def enough(column: pd.Series) -> pd.Series:
-        return pd.Series([shared_stretch(s, least, NEEDED) for s in column], dtype=bool)
-
-    pairs = stored(met.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("h", "left", "right")).alias("spans"))
-                   .where(F.size("spans") >= NEEDED).where(enough("spans")).select("doc_id", "source_id"))
+    keys = stored(keyed_stretches(whole, passage_words))
+    first = keys.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id")
+    pairs = stored(keys.join(stored(first.drop("last_id")), "key").where("doc_id > source_id").select("doc_id", "source_id").distinct())
 
     @F.pandas_udf("array<struct<start:int,end:int>>")
     def verified(text: pd.Series, source: pd.Series) -> pd.Series:
