@@ -15,7 +15,9 @@ from marketbars.llm.common import read_documents, stored
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
-KEYS = 10
+#: Two texts that have 0.8 of each other's shingles agree on one hash with probability 0.67, and on one of 16 pairs of
+#: hashes with 0.9999.
+KEYS = 16
 WORD = re.compile(r"\S+")
 WORD_MIXER = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.random.default_rng(7).integers(1, 2**32, 2 * KEYS, dtype=np.uint32) | np.uint32(1)
