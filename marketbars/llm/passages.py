@@ -69,22 +69,34 @@ def keyed_stretches(docs: DataFrame, passage_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(found, "key long, doc_id long")
 
 
+def dense_stretches(run: np.ndarray, least: int, similarity: float) -> list[tuple[int, int]]:
+    """First and last position of the stretches of ``run`` that reach the length and the share of hits.
+
+    ``run`` holds the ascending positions of hits. Stretches begin and end with
+    a hit; those that overlap are joined.
+    """
+    # From hit a to hit b the share is reached where ends[b] is not below starts[a].
+    starts = np.arange(len(run)) - similarity * run
+    ends = starts + 1 - similarity
+    highest = np.maximum.accumulate(ends[::-1])
+    furthest = run[len(run) - 1 - np.searchsorted(highest, starts - 1e-9)]
+    enough = furthest - run + 1 >= least
+    first, last = run[enough], np.maximum.accumulate(furthest[enough])
+    apart = np.flatnonzero(first[1:] > last[:-1])
+    return list(zip(first[np.r_[0, apart + 1]], last[np.r_[apart, -1]])) if len(first) else []
+
+
 def matching_spans(text: str, source: np.ndarray, passage_words: int, similarity: float) -> list[dict]:
     """Stretches of ``text`` of enough words whose shingles, by ``similarity``, are among those of ``source``."""
     hits = np.flatnonzero(np.isin(shingles(text), source))
     out, least = [], passage_words - SHINGLE_WORDS + 1
-    if not len(hits):
+    if len(hits) < similarity * least:
         return out
     places = [m.span() for m in WORD.finditer(text)]
     # A changed word breaks five shingles, so hits belong together across gaps of up to two changes.
     for run in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * SHINGLE_WORDS + 1) + 1):
-        length = int(run[-1] - run[0]) + 1
-        if length >= least and len(run) >= similarity * length:
-            out.append({"start": places[run[0]][0], "end": places[run[-1] + SHINGLE_WORDS - 1][1]})
-        else:
-            for part in np.split(run, np.flatnonzero(np.diff(run) > 1) + 1):
-                if len(part) >= least:
-                    out.append({"start": places[part[0]][0], "end": places[part[-1] + SHINGLE_WORDS - 1][1]})
+        for first, last in dense_stretches(run, least, similarity):
+            out.append({"start": places[first][0], "end": places[last + SHINGLE_WORDS - 1][1]})
     return out
 
 
