@@ -20,7 +20,10 @@ WINDOW = 20
 #: Least entropy in bits per character that marks a window, by character class.
 HEX_BITS, MIXED_BITS = 3.0, 3.8
 #: Identifiers and placeholders that are no secrets however random they look.
-ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|placeholder|^sha(1|256|512)-|^/|//|^[a-z_/-]++[0-9]*+$")
+ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|placeholder|^sha(1|256|512)-|^[a-z_/-]++[0-9]*+$"
+#: A path or URL: a slash first or a double slash, and nothing but segments made of words and numbers. Base64 has slashes too.
+PART = "(?:(?:[A-Z]?[a-z]{2,}+(?:[A-Z][a-z]{2,}+)*+|[A-Z]{2,}+|[a-z])[0-9]*+|[0-9]++)"
+PATH = f"^(?=/|.*//)(?:[/_=-]*+{PART})(?:[/_=-]++{PART})*+[/_=-]*+$"
 
 
 def matches(text: Column, pattern: str, kind: str, order: int, value_group: int = 0) -> Column:
@@ -68,7 +71,7 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
 def random_strings(text: Column) -> Column:
     """Spans of candidate strings with letters and digits, a window of high entropy and no allow-list match."""
     likely = F.filter(matches(text, CANDIDATE, "entropy", 3), lambda m: m["value"].rlike("[0-9]")
-                      & m["value"].rlike("[A-Za-z]") & ~m["value"].rlike(ALLOWED))
+                      & m["value"].rlike("[A-Za-z]") & ~m["value"].rlike(ALLOWED) & ~m["value"].rlike(PATH))
     least = lambda m: F.when(m["value"].rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
     return F.filter(likely, lambda m: peak_entropy(m["value"]) >= least(m))
 
