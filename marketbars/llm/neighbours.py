@@ -47,13 +47,25 @@ def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.hstack([vectors, rest[:, None]])
 
 
+def stretched(queries: np.ndarray, longest: float) -> np.ndarray:
+    """Queries brought to the common length, which changes no order, with a zero for the added dimension."""
+    return np.hstack([queries * (longest / np.linalg.norm(queries, axis=1))[:, None], np.zeros((len(queries), 1))])
+
+
+def probed_lists(queries: np.ndarray, longest: float, centres: np.ndarray, held: np.ndarray, count: int, wanted: int) -> list[np.ndarray]:
+    """The ``count`` nearest lists of each query, and further ones until they hold ``wanted`` vectors."""
+    order = np.argsort((centres ** 2).sum(axis=1) - 2 * stretched(queries, longest) @ centres.T, axis=1)
+    enough = (held[order].cumsum(axis=1) < wanted).sum(axis=1) + 1
+    return [lists[:max(count, n)].astype("int32") for lists, n in zip(order, enough)]
+
+
 def probes_needed(sample: np.ndarray, longest: float, centres: np.ndarray, neighbours: int, coverage: float) -> int:
     """Lists to probe so that trial queries from the sample meet enough of their true neighbours there."""
     trial = sample[:TRIAL_QUERIES]
     wanted = min(neighbours + 1, len(sample))
     true = np.argpartition(-(trial @ sample.T), wanted - 1, axis=1)[:, :wanted]
     holder = closest(lifted(sample, longest), centres, 1)[:, 0]
-    distance = (centres ** 2).sum(axis=1) - 2 * np.hstack([trial, np.zeros((len(trial), 1))]) @ centres.T
+    distance = (centres ** 2).sum(axis=1) - 2 * stretched(trial, longest) @ centres.T
     place = np.argsort(np.argsort(distance, axis=1), axis=1)
     return int(np.quantile(np.take_along_axis(place, holder[true], axis=1), coverage)) + 1
 
@@ -115,17 +127,24 @@ def nearest(vectors: DataFrame, neighbours: int = NEIGHBOURS, query_step: int =
     centres = centroids(lifted(sample, longest), max(1, min(int(np.sqrt(total)), MOST_LISTS, len(sample))))
     probes = probes_needed(sample, longest, centres, neighbours, coverage)
 
-    def lists(count: int, query: bool):
-        @F.pandas_udf("array<int>")
-        def assigned(column: pd.Series) -> pd.Series:
-            block = np.stack(column.to_list()) if len(column) else np.zeros((0, sizes["n"]))
-            whole = np.hstack([block, np.zeros((len(block), 1))]) if query else lifted(block, longest)
-            return pd.Series(list(closest(whole, centres, count).astype("int32")))
-        return assigned
+    def blocks(column: pd.Series) -> np.ndarray:
+        return np.stack(column.to_list()) if len(column) else np.zeros((0, sizes["n"]))
+
+    @F.pandas_udf("int")
+    def home(column: pd.Series) -> pd.Series:
+        return pd.Series(closest(lifted(blocks(column), longest), centres, 1)[:, 0].astype("int32"))
+
+    members = stored(classes.select("class_id", "v", "ids", home("v").alias("list")))
+    held = np.zeros(len(centres), np.int64)
+    for row in members.groupBy("list").agg(F.sum(F.size("ids")).alias("n")).collect():
+        held[row["list"]] = row["n"]
+
+    @F.pandas_udf("array<int>")
+    def probed(column: pd.Series) -> pd.Series:
+        return pd.Series(probed_lists(blocks(column), longest, centres, held, probes, kept), dtype=object)
 
-    members = stored(classes.select("class_id", "v", "ids", F.explode(lists(1, False)("v")).alias("list")))
     asked = classes.join(queries.select("class_id").distinct(), "class_id", "left_semi")
-    asked = stored(asked.select("class_id", "v", F.explode(lists(probes, True)("v")).alias("list")))
+    asked = stored(asked.select("class_id", "v", F.explode(probed("v")).alias("list")))
     # At most MOST_LISTS rows of counts.
     splits = members.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks")).join(
         asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("parts")), "list")
@@ -141,9 +160,7 @@ def nearest(vectors: DataFrame, neighbours: int = NEIGHBOURS, query_step: int =
             whole, asking = np.stack(right["v"].to_list()), np.stack(left["v"].to_list())
             turn, firsts, ids = rotation(whole.shape[1] + 1), right["class_id"].to_numpy(), right["ids"].to_list()
             turned = lifted(whole, longest) @ turn
-            # A query is stretched to the common length, which changes no order.
-            scaled = asking * (longest / np.linalg.norm(asking, axis=1))[:, None]
-            starts = np.hstack([scaled, np.zeros((len(asking), 1))]) @ turn
+            starts = stretched(asking, longest) @ turn
             for query_id, query, start in zip(left["class_id"], asking, starts):
                 found = adaptive_scan(start, turned, kept)
                 scores = whole[found] @ query
