@@ -150,11 +150,15 @@ def refresh_forecasts_after_update(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_exchange_pages(spark: SparkSession, root: str, run_id: int | None = None,
-                         transport=None, endpoints=None) -> DataFrame:
-    """Fetch update pages for every stored coin from its mark, land them in
-    ``kline_responses`` under new response ids, and return the landed rows.
-
-    The transport decides whether the network is used (see
+                         transport=None, endpoints=None, candles: DataFrame | None = None,
+                         symbols: DataFrame | None = None) -> DataFrame:
+    """Fetch the instrument lists and land them in ``exchange_info``; then fetch
+    update pages for every stored coin from its mark and the whole daily history
+    of every listed instrument without one, land them in ``kline_responses``
+    under new response ids, and return the landed pages.
+
+    Tables of ``candles`` and ``symbols`` answer the requests where they are
+    given. Otherwise the transport decides whether the network is used (see
     :mod:`marketbars.sources.exchange`); the default lands every request
     unanswered.
     """
@@ -163,15 +167,32 @@ def fetch_exchange_pages(spark: SparkSession, root: str, run_id: int | None = No
     from marketbars.sources import exchange
 
     store = TableStore(spark, root)
+    lists = exchange.fetch_instrument_lists(spark, transport=transport, endpoints=endpoints) if symbols is None \
+        else exchange.lists_from_symbols(symbols)
+    known = store.read("exchange_info")
+    newest = known.select(F.coalesce(F.max("snapshot_id"), F.lit(0)).cast("long")).scalar()
+    # One row per market.
+    lists = lists.select((newest + F.row_number().over(Window.orderBy("market"))).cast("long").alias("snapshot_id"), "*")
+    store.append("exchange_info", _materialize(spark, lists.select(*schemas.EXCHANGE_INFO.fieldNames())))
+
+    known, landed = store.read("exchange_info"), store.read("kline_responses")
     marks = tables.coin_marks(store.read("daily_bars"), store.read("instruments"))
-    requests = marks.groupBy("symbol").agg(F.max("last_opentime").alias("cursor_ms")).select(
-        F.lit("futures").alias("market"), "symbol", F.lit("1d").alias("bar_interval"),
-        F.lit("startTime").alias("cursor_kind"), "cursor_ms",
+    updates = marks.groupBy("symbol").agg(F.max("last_opentime").alias("cursor_ms")).select(
+        F.lit("futures").alias("market"), "symbol", F.lit("startTime").alias("cursor_kind"), "cursor_ms",
         F.lit(exchange.FUTURES_PAGE).alias("page_limit"))
-    landed = store.read("kline_responses")
+    walked = landed.filter((F.col("market") == "spot") & (F.col("bar_interval") == "1d")).select("symbol")
+    now = F.unix_millis(F.current_timestamp())
+    histories = [
+        listed.select(F.lit(market).alias("market"), "symbol", F.lit("endTime").alias("cursor_kind"),
+                      now.alias("cursor_ms"), F.lit(limit).alias("page_limit"))
+        for market, limit, listed in (
+            ("futures", exchange.FUTURES_PAGE, ingest.active_perpetuals(known).join(marks, "symbol", "left_anti")),
+            ("spot", exchange.SPOT_PAGE, ingest.active_spot_pairs(known).select("symbol").distinct().join(walked, "symbol", "left_anti")))]
+    requests = _materialize(spark, updates.union(histories[0]).union(histories[1]).withColumn("bar_interval", F.lit("1d")))
     if run_id is None:
         run_id = int(landed.select(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]) + 1
-    fetched = exchange.fetch_pages(requests, transport, endpoints, run_id)
+    fetched = exchange.fetch_pages(requests, transport, endpoints, run_id) if candles is None \
+        else exchange.pages_from_candles(requests, candles, run_id)
     base = landed.select(F.coalesce(F.max("response_id"), F.lit(0)).cast("long")).scalar()
     # Ids for this run's responses only: bounded by the run's request count.
     rank = F.row_number().over(Window.orderBy("market", "symbol", "bar_interval", "cursor_kind", "page_no"))

@@ -26,6 +26,7 @@ from itertools import count
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 FUTURES_PAGE = 500
 SPOT_PAGE = 1000
@@ -174,6 +175,50 @@ def fetch_pages(requests, transport=None, endpoints: Endpoints | None = None, ru
     return spread.mapInPandas(run, schema=RESPONSE_SCHEMA)
 
 
+def series_transport(series: pd.DataFrame):
+    """A transport that answers from one series' candles as the exchange does:
+    the latest up to an end time, or the first from a start time on."""
+    series = series.sort_values(["opentime", "candle_id"])
+    times, candles = series["opentime"].to_numpy(), series["candle"].to_list()
+
+    def answer(url: str, params: dict) -> tuple[int, str]:
+        if "endTime" in params:
+            end = int(times.searchsorted(params["endTime"], "right"))
+            page = candles[max(end - params["limit"], 0):end]
+        else:
+            start = int(times.searchsorted(params["startTime"]))
+            page = candles[start:start + params["limit"]]
+        return 200, f"[{','.join(page)}]"
+
+    return answer
+
+
+def pages_from_candles(requests, candles, run_id: int = 0):
+    """Run every request walk as :func:`fetch_pages` does, answered from a table
+    of candles ``(candle_id, market, symbol, bar_interval, opentime, candle)``.
+
+    A task holds one requested series at a time.
+    """
+    keys = ["market", "symbol", "bar_interval"]
+
+    def run(asked: pd.DataFrame, series: pd.DataFrame) -> pd.DataFrame:
+        transport, rows = series_transport(series), []
+        for row in asked.to_dict("records"):
+            walk = walk_backward if row["cursor_kind"] == "endTime" else walk_forward
+            rows += walk(row, transport, Endpoints(), run_id)
+        return pd.DataFrame(rows, columns=RESPONSE_COLUMNS)
+
+    held = candles.join(requests.select(*keys).distinct(), keys, "left_semi")
+    return requests.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(run, RESPONSE_SCHEMA)
+
+
+def lists_from_symbols(symbols):
+    """One instrument list per market, from a table of entries ``(entry_id, market, entry)``."""
+    entries = F.transform(F.array_sort(F.collect_list(F.struct("entry_id", "entry"))), lambda e: e["entry"])
+    return symbols.groupBy("market").agg(F.concat(F.lit('{"symbols":['), F.array_join(entries, ","), F.lit("]}")).alias("body")).select(
+        "market", F.current_timestamp().alias("fetched_at"), F.lit(200).alias("http_status"), "body")
+
+
 def fetch_instrument_lists(spark, markets=("futures", "spot"), transport=None,
                            endpoints: Endpoints | None = None):
     """One instrument-list request per market, in the ``exchange_info`` layout

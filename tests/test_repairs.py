@@ -5,11 +5,14 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from marketbars import schemas
 from marketbars.functions.candles import parse_body
 from marketbars.functions.columns import exact_product, price_double
 from marketbars.functions.stats import pair_count, pearson_r, t_test_p_value
 from marketbars.operators.universe import _label
+from marketbars.plans import upkeep
 from marketbars.sources.exchange import Endpoints, walk_backward
+from marketbars.sources.store import TableStore
 
 
 def test_prices_of_any_size_are_kept(spark):
@@ -45,3 +48,23 @@ def test_malformed_first_candle_does_not_end_a_walk():
     row = dict(cursor_ms=30, page_limit=3, symbol="AUSDT", bar_interval="1d", market="futures")
     found = walk_backward(row, lambda url, params: (200, json.dumps(pages[params["endTime"]])), Endpoints(), 1)
     assert [p["cursor_ms"] for p in found] == [30, 20, 10]
+
+
+def test_requests_are_answered_from_tables_of_candles_and_symbols(spark, scratch):
+    day, store = 86_400_000, TableStore(spark, scratch)
+    for name, schema in schemas.TABLES.items():
+        store.create(name, schema)
+    store.append("instruments", spark.createDataFrame([(1, "OLDUSDT")], "id long, symbol string"))
+    store.append("daily_bars", spark.createDataFrame([(1, 1198 * day, *["1"] * 5)], schemas.DAILY_BARS))
+    candles = [(i, "futures", s, "1d", i * day, json.dumps([i * day, "1", "1", "1", "1", "1"]))
+               for s in ("OLDUSDT", "NEWUSDT") for i in range(1, 1201)]
+    entries = [(i, "futures", json.dumps({"symbol": s, "status": "TRADING", "contractType": "PERPETUAL"}))
+               for i, s in enumerate(["OLDUSDT", "NEWUSDT", "EMPTYUSDT"])]
+    rows = upkeep.fetch_exchange_pages(
+        spark, scratch, candles=spark.createDataFrame(candles, "candle_id long, market string, symbol string, bar_interval string, opentime long, candle string"),
+        symbols=spark.createDataFrame(entries, "entry_id long, market string, entry string")).collect()
+    pages = {s: [json.loads(r["body"]) for r in sorted(rows, key=lambda r: r["page_no"]) if r["symbol"] == s] for s in ("OLDUSDT", "NEWUSDT", "EMPTYUSDT")}
+    assert [c[0] // day for c in pages["OLDUSDT"][0]] == [1198, 1199, 1200] and pages["EMPTYUSDT"] == [[]]
+    assert {c[0] // day for p in pages["NEWUSDT"] for c in p} == set(range(1, 1201)) and len(pages["NEWUSDT"][0]) == 500
+    assert store.read("kline_responses").count() == len(rows)
+    assert len(json.loads(store.read("exchange_info").first()["body"])["symbols"]) == 3
