@@ -64,8 +64,9 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, items_per_task: int = I
     Each task packs its own items best-fit. Bins with less room than the
     shortest piece are finished; the others become the items of the next round,
     on fewer tasks. A bin holds at most ``size`` pieces, so carrying its members
-    is bounded, and so is the number of items a task holds. Rounds end with a
-    single task, or when merging no longer saves a hundredth of the bins.
+    is bounded, and so is the number of items a task holds. When a round saves
+    less than a hundredth of the bins, those over half full are set aside too:
+    any two of the others fit together, so rounds always come down to one task.
     """
     shortest = pieces.agg(F.min("length")).first()[0] or 1
 
@@ -93,11 +94,14 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, items_per_task: int = I
     while True:
         tasks = -(-count // items_per_task) or 1
         bins = stored(items.repartition(tasks).mapInPandas(packed, schema))
-        open_bins = bins.where(F.col("used") <= size - shortest)
-        left = open_bins.count()
-        if tasks == 1 or left > 0.99 * count:
+        if tasks == 1:
             return bins if done is None else done.union(bins)
-        full = bins.where(F.col("used") > size - shortest)
+        limit = size - shortest
+        left = bins.where(F.col("used") <= limit).count()
+        if left > 0.99 * count:
+            limit = min(limit, size // 2)
+            left = bins.where(F.col("used") <= limit).count()
+        open_bins, full = bins.where(F.col("used") <= limit), bins.where(F.col("used") > limit)
         done = full if done is None else done.union(full)
         items, count = open_bins, left
 
