@@ -122,7 +122,7 @@ class PairEncoder:
             return [*self.words(part[:mark.start()]), mark[0], *self.words(part[mark.end():])]
         return [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part)) if w]
 
-    def learn(self, parts: set[str]) -> None:
+    def learn(self, parts: list[str]) -> None:
         split = {part: self.words(part) for part in parts}
         new = list({w for words in split.values() for w in words if w not in self.added})
         ids = dict(zip(new, self.merge(new))) if new else {}
@@ -141,7 +141,7 @@ class PairEncoder:
         yield from self._encode(held)
 
     def _encode(self, held: list[list[str]]) -> Iterator[bytes]:
-        new = set().union(*held) - self.known.keys()
+        new = [part for part in set().union(*held) if part not in self.known]
         self.learn(new)
         for parts in held:
             yield b"".join(map(self.known.__getitem__, parts))
