@@ -38,6 +38,15 @@ def epoch_ms_to_ts(c: str | Column) -> Column:
     return F.timestamp_seconds(F.floor(col_(c) / F.lit(1000)))
 
 
+def utc_date(ms: str | Column) -> Column:
+    """UTC day of epoch milliseconds, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(col_(ms) / F.lit(86_400_000)).cast("int"))
+
+
+def utc_year(ms: str | Column) -> Column:
+    return F.year(utc_date(ms))
+
+
 def exact_product(price: str | Column, volume: str | Column) -> Column:
     """``price × volume`` from the decimal texts, as a double.
 

@@ -87,12 +87,9 @@ def rejects_of(pages: DataFrame) -> DataFrame:
     """Rejects of parsed pages: whole responses (pos NULL) by status and body,
     and ``bad_element`` for each element of a good page that is not an
     accepted candle."""
-    whole = pages.filter(F.col("reason").isNotNull()) \
-        .select("response_id", F.lit(None).cast("int").alias("pos"), "reason")
-    elements = pages.filter(F.col("reason").isNull()) \
-        .select("response_id", F.explode(F.filter("candles", lambda s: ~s["accepted"])).alias("c")) \
-        .select("response_id", F.col("c.pos").alias("pos"), F.lit("bad_element").alias("reason"))
-    return whole.unionByName(elements)
+    whole = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.col("reason").alias("reason")))
+    elements = F.transform(F.filter("candles", lambda c: ~c["accepted"]), lambda c: F.struct(c["pos"].alias("pos"), F.lit("bad_element").alias("reason")))
+    return pages.select("response_id", F.explode(F.when(F.col("reason").isNotNull(), whole).otherwise(elements)).alias("r")).select("response_id", "r.*")
 
 
 def kline_rejects(responses: DataFrame) -> DataFrame:
@@ -130,10 +127,10 @@ def page_bounds(responses: DataFrame) -> DataFrame:
 
 
 def _chosen_pages(pages: DataFrame) -> DataFrame:
-    """One good page per request: the latest fetch, then the greatest id."""
-    good = pages.filter(F.col("reason").isNull())
-    w = Window.partitionBy(*REQUEST_KEY).orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
-    return good.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    """One good page per request: the latest fetch, then the greatest id. Ids are
+    chosen without the pages' candles, which then stay where they are."""
+    latest = pages.filter(F.col("reason").isNull()).groupBy(*REQUEST_KEY).agg(F.max(F.struct("fetched_at", "response_id")).alias("page"))
+    return pages.join(latest.select(F.col("page.response_id").alias("response_id")), "response_id", "left_semi")
 
 
 def stitch_history(pages: DataFrame, key: list[str], keep_extra: bool = False) -> DataFrame:
@@ -157,11 +154,14 @@ def stitch_history(pages: DataFrame, key: list[str], keep_extra: bool = False) -
     return best.select(*out)
 
 
+def futures_walks(responses: DataFrame) -> DataFrame:
+    """Responses of the backward walks over daily futures candles."""
+    return responses.filter((F.col("market") == "futures") & (F.col("bar_interval") == "1d") & (F.col("cursor_kind") == "endTime"))
+
+
 def perp_history(responses: DataFrame) -> DataFrame:
     """Daily futures history per symbol from its backward walk of pages."""
-    pages = parse_pages(responses.filter((F.col("market") == "futures") & (F.col("bar_interval") == "1d")
-                                         & (F.col("cursor_kind") == "endTime")))
-    return stitch_history(pages, ["symbol"])
+    return stitch_history(parse_pages(futures_walks(responses)), ["symbol"])
 
 
 def spot_history(responses: DataFrame) -> DataFrame:
@@ -171,9 +171,10 @@ def spot_history(responses: DataFrame) -> DataFrame:
     return stitch_history(pages, ["symbol", "bar_interval"], keep_extra=True)
 
 
-def resume_points(responses: DataFrame) -> DataFrame:
-    """For each backward walk (market, symbol, interval, across runs): good
-    pages landed, whether it finished, and the cursor to resume from.
+def walk_states(responses: DataFrame) -> DataFrame:
+    """Each backward walk (market, symbol, interval, across runs): good pages
+    landed, whether it finished, the cursor to resume from, its greatest cursor,
+    and its good pages as ``landed`` (cursor, first open time, elements).
 
     A futures walk is finished when a good page starts at its cursor; a spot
     walk when a good page is shorter than its limit. An unfinished walk
@@ -184,12 +185,22 @@ def resume_points(responses: DataFrame) -> DataFrame:
     pages = pages.withColumn("first_opentime", F.when(good, element_at_pos("first_pos", "opentime")))
     done = (good & (F.col("market") == "futures") & (F.col("first_opentime") == F.col("cursor_ms"))) | \
            (good & (F.col("market") == "spot") & (F.col("elements") < F.col("page_limit")))
-    agg = pages.groupBy("market", "symbol", "bar_interval").agg(
-        F.count_distinct(F.when(good, F.col("cursor_ms"))).alias("good_pages"),
-        F.coalesce(F.bool_or(F.coalesce(done, F.lit(False))), F.lit(False)).alias("complete"),
-        F.min(F.when(good, F.col("first_opentime"))).alias("_resume"))
-    return agg.select("market", "symbol", "bar_interval", "good_pages", "complete",
-                      F.when(~F.col("complete"), F.col("_resume")).alias("resume_cursor_ms"))
+    walk = ["market", "symbol", "bar_interval"]
+    # A request answered more than once counts as in the stitched history: by its latest good answer.
+    requests = pages.groupBy(*walk, "cursor_ms").agg(
+        F.max(F.when(good, F.struct("fetched_at", "response_id", "first_opentime", "elements"))).alias("page"),
+        F.bool_or(F.coalesce(done, F.lit(False))).alias("done"), F.min(F.when(good, F.col("first_opentime"))).alias("first"))
+    landed = F.when(F.col("page").isNotNull(), F.struct("cursor_ms", "page.first_opentime", "page.elements"))
+    states = requests.groupBy(*walk).agg(
+        F.count("page").alias("good_pages"), F.bool_or("done").alias("complete"), F.min("first").alias("first"),
+        F.max("cursor_ms").alias("last_cursor_ms"), F.collect_list(landed).alias("landed"))
+    return states.select(*walk, "good_pages", "complete", F.when(~F.col("complete"), F.col("first")).alias("resume_cursor_ms"), "last_cursor_ms", "landed")
+
+
+def resume_points(responses: DataFrame) -> DataFrame:
+    """For each backward walk: good pages landed, whether it finished, and the
+    cursor to resume from."""
+    return walk_states(responses).select("market", "symbol", "bar_interval", "good_pages", "complete", "resume_cursor_ms")
 
 
 def latest_listing(exchange_info: DataFrame, market: str) -> DataFrame:

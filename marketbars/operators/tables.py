@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketbars import schemas
+from marketbars.functions.candles import candle_element, parse_body
 from marketbars.operators import catalog, ingest
 
 VALUES = ["open", "high", "low", "close", "volume"]
@@ -47,15 +48,12 @@ def unknown_symbols(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     return bars.select("symbol").distinct().join(instruments.select("symbol"), "symbol", "left_anti")
 
 
-def bars_to_store(bars: DataFrame, instruments: DataFrame, stored: DataFrame) -> DataFrame:
-    """Stitched bars ``(symbol, opentime, open..volume)`` under their ids,
-    without keys already in ``stored``. Input bars must have one row per
-    ``(symbol, opentime)``."""
-    rows = bars.join(resolve_ids(instruments), "symbol", "inner").select(
+def bars_under_ids(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Stitched bars ``(symbol, opentime, open..volume)`` under their ids. Input
+    bars must have one row per ``(symbol, opentime)``."""
+    return bars.join(resolve_ids(instruments), "symbol", "inner").select(
         "symbol", "coin_id", "opentime",
         *[F.col(v).alias(s) for v, s in zip(VALUES, STORED_VALUES)])
-    keys = stored.select("coin_id", "opentime")
-    return rows.join(keys, ["coin_id", "opentime"], "left_anti")
 
 
 def coin_marks(bars: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -104,6 +102,30 @@ def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(stored.select("coin_id", "opentime"), ["coin_id", "opentime"], "left_anti")
 
 
+def futures_candles(candles: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Well-formed daily futures candles of every instrument id with their symbol;
+    of several with one open time, the one with the greatest candle_id."""
+    daily = candles.filter((F.col("market") == "futures") & (F.col("bar_interval") == "1d"))
+    rows = daily.select("symbol", "candle_id", candle_element(parse_body("candle"), F.lit(0)).alias("c")).filter("c.accepted")
+    rows = rows.join(instruments.select(F.col("id").alias("coin_id"), "symbol"), "symbol")
+    return rows.groupBy("coin_id", F.col("c.opentime").alias("opentime")).agg(F.max(F.struct("candle_id", *[F.col(f"c.{v}").alias(v) for v in VALUES])).alias("c"))
+
+
+def missing_bars(bars: DataFrame, instruments: DataFrame, candles: DataFrame) -> DataFrame:
+    """Candles between a coin's first and last stored bar that it has no bar for.
+
+    Stored keys and candles meet in one aggregation that combines map-side, so
+    repeated bars collapse before they move; no calendar is listed.
+    """
+    held = futures_candles(candles, instruments)
+    keys = bars.filter(F.col("coin_id").isNotNull()).select("coin_id", "opentime", F.lit(None).cast(held.schema["c"].dataType).alias("c"), F.lit(True).alias("stored"))
+    days = keys.unionByName(held.withColumn("stored", F.lit(False))).groupBy("coin_id", "opentime").agg(F.max("c").alias("c"), F.max("stored").alias("stored"))
+    stored_time, coin = F.when(F.col("stored"), F.col("opentime")), Window.partitionBy("coin_id")
+    days = days.withColumn("first", F.min(stored_time).over(coin)).withColumn("last", F.max(stored_time).over(coin))
+    holes = days.filter(~F.col("stored") & (F.col("opentime") > F.col("first")) & (F.col("opentime") < F.col("last")))
+    return holes.select("coin_id", "opentime", *[F.col(f"c.{v}").alias(s) for v, s in zip(VALUES, STORED_VALUES)])
+
+
 def new_rejects(rejects: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Rejects not yet recorded (null-safe on ``pos``)."""
     if stored is None:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbars import schemas
+from marketbars.functions.columns import utc_year
 from marketbars.operators import ingest, tables
 from marketbars.plans import research
 from marketbars.session import checkpoint_dir
-from marketbars.sources.store import TableStore
+from marketbars.sources.store import BAR_YEAR, TableStore
 
 FORECAST_TABLE = "universe_forecasts"
 REJECTS_TABLE = "kline_rejects"
@@ -69,9 +70,10 @@ def register(store: TableStore, symbols: DataFrame) -> DataFrame:
     return new
 
 
-def append(store: TableStore, bars: DataFrame) -> DataFrame:
+def append(store: TableStore, bars: DataFrame, all_new: bool = False) -> DataFrame:
     """Append stitched bars ``(symbol, opentime, open..volume)`` under their
-    instrument ids, skipping keys already stored, in one write.
+    instrument ids, skipping keys already stored, in one write. ``all_new`` says
+    that none of their coins has bars yet, so the stored ones need not be read.
 
     Fails before writing anything if a bar's symbol has no instrument.
     Returns the appended rows with their symbol.
@@ -80,7 +82,10 @@ def append(store: TableStore, bars: DataFrame) -> DataFrame:
     missing = tables.unknown_symbols(bars, instruments).limit(1).count()
     if missing:
         raise tables.UnknownSymbolError("bars given for symbols without an instrument id")
-    rows = _materialize(store.spark, tables.bars_to_store(bars, instruments, store.read("daily_bars")))
+    rows = tables.bars_under_ids(bars, instruments)
+    if not all_new:
+        rows = tables.not_stored(rows, store.read("daily_bars"))
+    rows = _materialize(store.spark, rows)
     store.append("daily_bars", rows.select(*schemas.DAILY_BARS.fieldNames()))
     return rows
 
@@ -100,8 +105,7 @@ def backfill_new_perpetuals(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, root)
     active = ingest.active_perpetuals(store.read("exchange_info"))
     register(store, active)
-    walks = store.read("kline_responses").filter(
-        (F.col("market") == "futures") & (F.col("bar_interval") == "1d") & (F.col("cursor_kind") == "endTime"))
+    walks = ingest.futures_walks(store.read("kline_responses"))
     pages = ingest.parse_pages(walks).join(active, "symbol", "left_semi")
     _append_rejects(store, ingest.rejects_of(pages))
     history = ingest.stitch_history(pages, ["symbol"])
@@ -109,13 +113,20 @@ def backfill_new_perpetuals(spark: SparkSession, root: str) -> DataFrame:
     return out.select("symbol", *schemas.DAILY_BARS.fieldNames())
 
 
+def load_histories(store: TableStore, responses: DataFrame) -> DataFrame:
+    """Stitch walks of coins without stored bars, write what was rejected, and append and return the bars."""
+    pages = ingest.parse_pages(responses)
+    _append_rejects(store, ingest.rejects_of(pages))
+    return append(store, ingest.stitch_history(pages, ["symbol"]), all_new=True)
+
+
 def update(store: TableStore, hold_back: int = 0) -> DataFrame:
     """Append bars newer than each stored coin's mark from landed update pages."""
     bars, instruments = store.read("daily_bars"), store.read("instruments")
     pages = ingest.parse_pages(store.read("kline_responses").filter(F.col("cursor_kind") == "startTime"))
     _append_rejects(store, ingest.rejects_of(pages))
-    rows = tables.not_stored(tables.update_rows(bars, instruments, pages, hold_back), bars)
-    rows = _materialize(store.spark, rows)
+    # Every row is newer than its coin's latest stored bar, so none is stored yet.
+    rows = _materialize(store.spark, tables.update_rows(bars, instruments, pages, hold_back))
     store.append("daily_bars", rows)
     return rows
 
@@ -125,6 +136,40 @@ def update_daily_bars(spark: SparkSession, root: str, hold_back: int = 0) -> Dat
     return update(TableStore(spark, root), hold_back)
 
 
+def repair_bar_gaps(spark: SparkSession, root: str, candles: DataFrame) -> DataFrame:
+    """Fill holes inside stored histories with the exchange's own candles; returns the added bars."""
+    store = TableStore(spark, root)
+    rows = _materialize(spark, tables.missing_bars(store.read("daily_bars"), store.read("instruments"), candles))
+    store.append("daily_bars", rows)
+    return rows
+
+
+def partition_bar_table(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the bar table in one folder per UTC year, sorted by coin and open
+    time within files; returns the rewritten table with its ``bar_year``."""
+    store = TableStore(spark, root)
+    order = [BAR_YEAR, "coin_id", "opentime"]
+    rows = store.read("daily_bars").withColumn(BAR_YEAR, utc_year("opentime"))
+    path = store.rewrite("daily_bars", rows.repartitionByRange(*order).sortWithinPartitions(*order), BAR_YEAR)
+    return spark.read.parquet(path)
+
+
+def perp_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stitch the landed futures walks, and write what was rejected in them to ``kline_rejects``."""
+    store = TableStore(spark, root)
+    pages = ingest.parse_pages(ingest.futures_walks(store.read("kline_responses")))
+    _append_rejects(store, ingest.rejects_of(pages))
+    return ingest.stitch_history(pages, ["symbol"])
+
+
+def parse_kline_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Decode every landed candle page, and write what was rejected to ``kline_rejects``."""
+    store = TableStore(spark, root)
+    pages = ingest.parse_pages(store.read("kline_responses"))
+    _append_rejects(store, ingest.rejects_of(pages))
+    return ingest.accepted_candles(pages).select(*ingest.KLINE_COLUMNS)
+
+
 def dedupe_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the bar table with one row per (coin_id, opentime), as a new
     table version; returns the kept rows."""
@@ -147,56 +192,3 @@ def refresh_forecasts_after_update(spark: SparkSession, root: str) -> DataFrame:
         research.aligned_usdt_panel(spark, root)))
     store.rewrite(FORECAST_TABLE, forecasts)
     return store.read(FORECAST_TABLE, forecasts.schema)
-
-
-def fetch_exchange_pages(spark: SparkSession, root: str, run_id: int | None = None,
-                         transport=None, endpoints=None, candles: DataFrame | None = None,
-                         symbols: DataFrame | None = None) -> DataFrame:
-    """Fetch the instrument lists and land them in ``exchange_info``; then fetch
-    update pages for every stored coin from its mark and the whole daily history
-    of every listed instrument without one, land them in ``kline_responses``
-    under new response ids, and return the landed pages.
-
-    Tables of ``candles`` and ``symbols`` answer the requests where they are
-    given. Otherwise the transport decides whether the network is used (see
-    :mod:`marketbars.sources.exchange`); the default lands every request
-    unanswered.
-    """
-    from pyspark.sql.window import Window
-
-    from marketbars.sources import exchange
-
-    store = TableStore(spark, root)
-    lists = exchange.fetch_instrument_lists(spark, transport=transport, endpoints=endpoints) if symbols is None \
-        else exchange.lists_from_symbols(symbols)
-    known = store.read("exchange_info")
-    newest = known.select(F.coalesce(F.max("snapshot_id"), F.lit(0)).cast("long")).scalar()
-    # One row per market.
-    lists = lists.select((newest + F.row_number().over(Window.orderBy("market"))).cast("long").alias("snapshot_id"), "*")
-    store.append("exchange_info", _materialize(spark, lists.select(*schemas.EXCHANGE_INFO.fieldNames())))
-
-    known, landed = store.read("exchange_info"), store.read("kline_responses")
-    marks = tables.coin_marks(store.read("daily_bars"), store.read("instruments"))
-    updates = marks.groupBy("symbol").agg(F.max("last_opentime").alias("cursor_ms")).select(
-        F.lit("futures").alias("market"), "symbol", F.lit("startTime").alias("cursor_kind"), "cursor_ms",
-        F.lit(exchange.FUTURES_PAGE).alias("page_limit"))
-    walked = landed.filter((F.col("market") == "spot") & (F.col("bar_interval") == "1d")).select("symbol")
-    now = F.unix_millis(F.current_timestamp())
-    histories = [
-        listed.select(F.lit(market).alias("market"), "symbol", F.lit("endTime").alias("cursor_kind"),
-                      now.alias("cursor_ms"), F.lit(limit).alias("page_limit"))
-        for market, limit, listed in (
-            ("futures", exchange.FUTURES_PAGE, ingest.active_perpetuals(known).join(marks, "symbol", "left_anti")),
-            ("spot", exchange.SPOT_PAGE, ingest.active_spot_pairs(known).select("symbol").distinct().join(walked, "symbol", "left_anti")))]
-    requests = _materialize(spark, updates.union(histories[0]).union(histories[1]).withColumn("bar_interval", F.lit("1d")))
-    if run_id is None:
-        run_id = int(landed.select(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]) + 1
-    fetched = exchange.fetch_pages(requests, transport, endpoints, run_id) if candles is None \
-        else exchange.pages_from_candles(requests, candles, run_id)
-    base = landed.select(F.coalesce(F.max("response_id"), F.lit(0)).cast("long")).scalar()
-    # Ids for this run's responses only: bounded by the run's request count.
-    rank = F.row_number().over(Window.orderBy("market", "symbol", "bar_interval", "cursor_kind", "page_no"))
-    rows = fetched.select((base + rank).cast("long").alias("response_id"), "*")
-    rows = _materialize(spark, rows.select(*schemas.KLINE_RESPONSES.fieldNames()))
-    store.append("kline_responses", rows)
-    return rows

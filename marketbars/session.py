@@ -25,8 +25,6 @@ def build_session(master: str | None = None, app_name: str = "marketbars",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
-        # Exchange answers may repeat an object key; the last one counts.
-        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
@@ -37,6 +35,12 @@ def build_session(master: str | None = None, app_name: str = "marketbars",
     return builder.getOrCreate()
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Exchange answers may repeat an object key; the last one counts. Whatever
+    reads landed answers asks for this, since parsing them fails without it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -24,10 +24,13 @@ import urllib.request
 from dataclasses import dataclass
 from itertools import count
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from marketbars.functions.candles import candle_element, parse_body
+
 FUTURES_PAGE = 500
 SPOT_PAGE = 1000
 DAY_MS = 86_400_000
@@ -91,6 +94,15 @@ def _first_open_time(body: str | None) -> int | None:
     return None
 
 
+def _last_open_time(body: str | None) -> int | None:
+    """Open time of the page's last element, if that is a candle."""
+    try:
+        last = json.loads(body)[-1][0]
+    except (ValueError, IndexError, TypeError, KeyError):
+        return None
+    return last if type(last) is int else None
+
+
 def _page_size(body: str | None) -> int | None:
     try:
         page = json.loads(body) if body else None
@@ -103,53 +115,63 @@ def _now():
     return pd.Timestamp.now(tz="UTC").tz_localize(None)
 
 
-def walk_backward(row: dict, transport, endpoints: Endpoints, run_id: int) -> list[dict]:
-    """Pages ending at a cursor, walking back until a page starts at its own
-    cursor (futures) or is shorter than the limit (spot), or a request fails."""
-    out = []
+def backward_steps(row: dict, ask):
+    """Requests of a backward walk as ``(page_no, cursor, answer)``.
+
+    ``ask(cursor)`` gives an answer, its first accepted open time and its number
+    of elements. The walk ends where a page has no accepted candle, doesn't start
+    before its own cursor, or is short on the spot market. Pages that ``row``
+    lists as ``landed`` are used without a request.
+    """
+    landed = {p["cursor_ms"]: (p["first_opentime"], p["elements"]) for p in (() if row.get("landed") is None else row["landed"])}
+    cursor, page_no = int(row["cursor_ms"]), int(row.get("pages_before") or 0)
+    while True:
+        if cursor in landed:
+            first, size = landed[cursor]
+        else:
+            page_no += 1
+            answer, first, size = ask(cursor)
+            yield page_no, cursor, answer
+        if first is None or first >= cursor or (row["market"] == "spot" and size < row["page_limit"]):
+            return
+        cursor = int(first)
+
+
+def forward_steps(row: dict, ask):
+    """Requests of a forward walk, until a page is not full (caught up) or its
+    last open time is no step forward. ``ask`` gives that time as second item."""
     cursor = int(row["cursor_ms"])
-    limit = int(row["page_limit"])
     for page_no in count(1):
-        params = {"symbol": row["symbol"], "interval": row["bar_interval"], "limit": limit, "endTime": cursor}
+        answer, last, size = ask(cursor)
+        yield page_no, cursor, answer
+        if last is None or size < row["page_limit"] or last <= cursor:
+            return
+        cursor = int(last)
+
+
+def _response(row: dict, run_id: int, page_no: int, cursor: int, answer: tuple) -> dict:
+    return dict(run_id=run_id, market=row["market"], endpoint="klines", symbol=row["symbol"], bar_interval=row["bar_interval"],
+                page_no=page_no, cursor_ms=cursor, cursor_kind=row.get("cursor_kind", "endTime"), page_limit=int(row["page_limit"]),
+                fetched_at=_now(), http_status=answer[0], body=answer[1])
+
+
+def _walk(row: dict, transport, endpoints: Endpoints, run_id: int, steps, bound: str, end_of) -> list[dict]:
+    def ask(cursor: int):
+        params = {"symbol": row["symbol"], "interval": row["bar_interval"], "limit": int(row["page_limit"]), bound: cursor}
         status, body = transport(endpoints.klines(row["market"]), params)
-        out.append(dict(run_id=run_id, market=row["market"], endpoint="klines", symbol=row["symbol"],
-                        bar_interval=row["bar_interval"], page_no=page_no, cursor_ms=cursor,
-                        cursor_kind="endTime", page_limit=limit, fetched_at=_now(),
-                        http_status=status, body=body))
-        if status != 200:
-            break
-        first = _first_open_time(body)
-        size = _page_size(body)
-        if first is None or first == cursor or (row["market"] == "spot" and (size or 0) < limit):
-            break
-        cursor = first
-    return out
+        return (status, body), end_of(body) if status == 200 else None, _page_size(body) or 0
+
+    return [_response(row, run_id, *step) for step in steps(row, ask)]
+
+
+def walk_backward(row: dict, transport, endpoints: Endpoints, run_id: int) -> list[dict]:
+    """Pages ending at a cursor, each starting where the next one ends."""
+    return _walk(row, transport, endpoints, run_id, backward_steps, "endTime", _first_open_time)
 
 
 def walk_forward(row: dict, transport, endpoints: Endpoints, run_id: int) -> list[dict]:
-    """Pages starting at a coin's mark, paging forward until a page is not
-    full (caught up) or a request fails."""
-    out = []
-    cursor = int(row["cursor_ms"])
-    limit = int(row["page_limit"])
-    for page_no in count(1):
-        params = {"symbol": row["symbol"], "interval": row["bar_interval"], "limit": limit, "startTime": cursor}
-        status, body = transport(endpoints.klines(row["market"]), params)
-        out.append(dict(run_id=run_id, market=row["market"], endpoint="klines", symbol=row["symbol"],
-                        bar_interval=row["bar_interval"], page_no=page_no, cursor_ms=cursor,
-                        cursor_kind="startTime", page_limit=limit, fetched_at=_now(),
-                        http_status=status, body=body))
-        size = _page_size(body)
-        if status != 200 or size is None or size < limit:
-            break
-        try:
-            last = json.loads(body)[-1][0]
-        except (ValueError, IndexError, TypeError, KeyError):
-            break
-        if not isinstance(last, int) or last <= cursor:
-            break
-        cursor = last
-    return out
+    """Pages starting at a coin's mark, each where the one before it ends."""
+    return _walk(row, transport, endpoints, run_id, forward_steps, "startTime", _last_open_time)
 
 
 def fetch_pages(requests, transport=None, endpoints: Endpoints | None = None, run_id: int = 0,
@@ -175,41 +197,60 @@ def fetch_pages(requests, transport=None, endpoints: Endpoints | None = None, ru
     return spread.mapInPandas(run, schema=RESPONSE_SCHEMA)
 
 
-def series_transport(series: pd.DataFrame):
-    """A transport that answers from one series' candles as the exchange does:
-    the latest up to an end time, or the first from a start time on."""
+SERIES = ["market", "symbol", "bar_interval"]
+PAGE = [*SERIES, "cursor_kind", "cursor_ms", "page_no", "page_limit"]
+
+
+def page_members(asked: pd.DataFrame, series: pd.DataFrame) -> pd.DataFrame:
+    """The pages that answer the walks asked of one series, as lists of candle ids.
+
+    ``series`` holds the ids and times of its candles, not their texts.
+    ``accepted`` is a candle's own open time if it is well formed.
+    """
     series = series.sort_values(["opentime", "candle_id"])
-    times, candles = series["opentime"].to_numpy(), series["candle"].to_list()
+    times, ids = series["opentime"].to_numpy(), series["candle_id"].to_numpy()
+    accepted = series["accepted"].to_numpy("float64", na_value=np.nan)
+    good, pages = np.flatnonzero(~np.isnan(accepted)), []
 
-    def answer(url: str, params: dict) -> tuple[int, str]:
-        if "endTime" in params:
-            end = int(times.searchsorted(params["endTime"], "right"))
-            page = candles[max(end - params["limit"], 0):end]
-        else:
-            start = int(times.searchsorted(params["startTime"]))
-            page = candles[start:start + params["limit"]]
-        return 200, f"[{','.join(page)}]"
+    def upto(cursor: int):
+        end = int(times.searchsorted(cursor, "right"))
+        start = max(end - limit, 0)
+        first = good[good.searchsorted(start):][:1]
+        return ids[start:end], int(accepted[first[0]]) if len(first) and first[0] < end else None, end - start
 
-    return answer
+    def since(cursor: int):
+        start = int(times.searchsorted(cursor))
+        page = ids[start:start + limit]
+        last = accepted[start + len(page) - 1] if len(page) else np.nan
+        return page, None if np.isnan(last) else int(last), len(page)
+
+    for row in asked.to_dict("records"):
+        limit = int(row["page_limit"])
+        steps = backward_steps(row, upto) if row["cursor_kind"] == "endTime" else forward_steps(row, since)
+        pages += [{**row, "page_no": page_no, "cursor_ms": cursor, "candle_ids": members.tolist()} for page_no, cursor, members in steps]
+    return pd.DataFrame(pages, columns=[*PAGE, "candle_ids"])
 
 
 def pages_from_candles(requests, candles, run_id: int = 0):
     """Run every request walk as :func:`fetch_pages` does, answered from a table
     of candles ``(candle_id, market, symbol, bar_interval, opentime, candle)``.
 
-    A task holds one requested series at a time.
+    Walks are followed over the open times alone, one number per candle of a
+    series. The texts then join their pages by candle id, so no task sees more
+    of a long series than some of its pages.
     """
-    keys = ["market", "symbol", "bar_interval"]
-
-    def run(asked: pd.DataFrame, series: pd.DataFrame) -> pd.DataFrame:
-        transport, rows = series_transport(series), []
-        for row in asked.to_dict("records"):
-            walk = walk_backward if row["cursor_kind"] == "endTime" else walk_forward
-            rows += walk(row, transport, Endpoints(), run_id)
-        return pd.DataFrame(rows, columns=RESPONSE_COLUMNS)
-
-    held = candles.join(requests.select(*keys).distinct(), keys, "left_semi")
-    return requests.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(run, RESPONSE_SCHEMA)
+    accepted = candle_element(parse_body("candle"), F.lit(0))["opentime"]
+    held = candles.join(requests.select(*SERIES).distinct(), SERIES, "left_semi")
+    times = held.select(*SERIES, "opentime", "candle_id", accepted.alias("accepted"))
+    types = dict(requests.dtypes) | {"page_no": "int", "page_limit": "int"}
+    pages = requests.groupBy(*SERIES).cogroup(times.groupBy(*SERIES)).applyInPandas(
+        page_members, ", ".join(f"{c} {types[c]}" for c in PAGE) + ", candle_ids array<long>")
+    members = pages.select(*PAGE, F.posexplode_outer("candle_ids").alias("position", "candle_id"))
+    texts = members.join(held.select(*SERIES, "candle_id", "candle"), [*SERIES, "candle_id"], "left").groupBy(*PAGE).agg(
+        F.array_sort(F.collect_list(F.when(F.col("candle").isNotNull(), F.struct("position", "candle")))).alias("page"))
+    body = F.concat(F.lit("["), F.array_join(F.transform("page", lambda c: c["candle"]), ","), F.lit("]"))
+    return texts.select(F.lit(run_id).cast("long").alias("run_id"), "market", F.lit("klines").alias("endpoint"), "symbol", "bar_interval", "page_no",
+                        "cursor_ms", "cursor_kind", "page_limit", F.current_timestamp().alias("fetched_at"), F.lit(200).alias("http_status"), body.alias("body"))
 
 
 def lists_from_symbols(symbols):

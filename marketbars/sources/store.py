@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbars import schemas
+from marketbars.functions.columns import utc_year
+from marketbars.session import accept_repeated_keys
+
+#: The bar table may be split into folders by this column.
+BAR_YEAR = "bar_year"
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -63,6 +68,7 @@ class TableStore:
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         schema = schema or schemas.TABLES.get(name)
+        accept_repeated_keys(self.spark)
         reader = self.spark.read
         df = reader.parquet(self.path(name))
         if schema is None:
@@ -90,9 +96,23 @@ class TableStore:
         fs, hpath, _ = _jvm_fs(self.spark, path)
         if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
             raise ValueError(f"{path} is a single file; appends need a folder table")
-        df.write.mode("append").parquet(path)
-
-    def rewrite(self, name: str, df: DataFrame) -> str:
+        writer = df.write
+        if self._by_year(name):
+            writer = df.withColumn(BAR_YEAR, utc_year("opentime")).write.partitionBy(BAR_YEAR)
+        writer.mode("append").parquet(path)
+
+    def _by_year(self, name: str) -> bool:
+        return name == "daily_bars" and BAR_YEAR in self.spark.read.parquet(self.path(name)).columns
+
+    def read_bars_since(self, opentime: int) -> DataFrame:
+        """Stored bars from an open time on; of a table split by year, only the folders that can hold them."""
+        since = F.lit(opentime).cast("long")
+        if not self._by_year("daily_bars"):
+            return self.read("daily_bars").filter(F.col("opentime") >= since)
+        rows = self.spark.read.parquet(self.path("daily_bars")).filter((F.col(BAR_YEAR) >= utc_year(since)) & (F.col("opentime") >= since))
+        return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.DAILY_BARS.fields])
+
+    def rewrite(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
         """Write ``df`` as the next version of ``name`` and make it current.
 
         ``df`` must not read the table lazily (checkpoint it first), because
@@ -100,7 +120,8 @@ class TableStore:
         """
         version = self._version(name) + 1
         target = f"{self.root}/{name}.v{version}.parquet"
-        df.write.mode("errorifexists").parquet(target)
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.mode("errorifexists").parquet(target)
         fs, hpath, _ = _jvm_fs(self.spark, f"{self.root}/_versions/{name}/{version}")
         fs.create(hpath, False).close()
         return target

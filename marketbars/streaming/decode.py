@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketbars import schemas
 from marketbars.operators import ingest
+from marketbars.session import accept_repeated_keys
 
 
 def read_responses_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Landed responses as a stream of new files. ``source`` is the table's
     folder, or a single Parquet file, in which case its folder is watched for
     files of that name."""
+    accept_repeated_keys(spark)
     reader = spark.readStream.schema(schemas.KLINE_RESPONSES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))

@@ -31,12 +31,12 @@ def start_update(spark: SparkSession, root: str, checkpoint: str, available_now:
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         pages = ingest.parse_pages(batch.filter(F.col("cursor_kind") == "startTime"))
-        rows = tables.rows_after_marks(marks, pages)
-        # Only bars after the marks can collide with rows this job appended.
-        current = store.read("daily_bars").join(marks.select("coin_id", "last_opentime"), "coin_id") \
-            .filter(F.col("opentime") > F.col("last_opentime"))
-        fresh = tables.not_stored(rows, current)
-        store.append("daily_bars", fresh.select(*schemas.DAILY_BARS.fieldNames()))
+        rows = tables.rows_after_marks(marks, pages).checkpoint()
+        earliest = rows.agg(F.min("opentime")).first()[0]
+        if earliest is not None:
+            # Only bars as new as the batch's own can be repeats of them.
+            fresh = tables.not_stored(rows, store.read_bars_since(earliest))
+            store.append("daily_bars", fresh.select(*schemas.DAILY_BARS.fieldNames()))
 
     stream = read_responses_stream(spark, source, max_files)
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)

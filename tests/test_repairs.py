@@ -10,7 +10,7 @@ from marketbars.functions.candles import parse_body
 from marketbars.functions.columns import exact_product, price_double
 from marketbars.functions.stats import pair_count, pearson_r, t_test_p_value
 from marketbars.operators.universe import _label
-from marketbars.plans import upkeep
+from marketbars.plans import fetching
 from marketbars.sources.exchange import Endpoints, walk_backward
 from marketbars.sources.store import TableStore
 
@@ -60,9 +60,9 @@ def test_requests_are_answered_from_tables_of_candles_and_symbols(spark, scratch
                for s in ("OLDUSDT", "NEWUSDT") for i in range(1, 1201)]
     entries = [(i, "futures", json.dumps({"symbol": s, "status": "TRADING", "contractType": "PERPETUAL"}))
                for i, s in enumerate(["OLDUSDT", "NEWUSDT", "EMPTYUSDT"])]
-    rows = upkeep.fetch_exchange_pages(
-        spark, scratch, candles=spark.createDataFrame(candles, "candle_id long, market string, symbol string, bar_interval string, opentime long, candle string"),
-        symbols=spark.createDataFrame(entries, "entry_id long, market string, entry string")).collect()
+    rows = fetching.fetch_exchange_pages(spark, scratch, fetching.Exchange(
+        candles=spark.createDataFrame(candles, "candle_id long, market string, symbol string, bar_interval string, opentime long, candle string"),
+        symbols=spark.createDataFrame(entries, "entry_id long, market string, entry string"))).collect()
     pages = {s: [json.loads(r["body"]) for r in sorted(rows, key=lambda r: r["page_no"]) if r["symbol"] == s] for s in ("OLDUSDT", "NEWUSDT", "EMPTYUSDT")}
     assert [c[0] // day for c in pages["OLDUSDT"][0]] == [1198, 1199, 1200] and pages["EMPTYUSDT"] == [[]]
     assert {c[0] // day for p in pages["NEWUSDT"] for c in p} == set(range(1, 1201)) and len(pages["NEWUSDT"][0]) == 500
