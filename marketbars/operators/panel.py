@@ -97,6 +97,15 @@ def load_panel(bars: DataFrame, instruments: DataFrame, quote: str = "USDT",
     return out.select(*cols)
 
 
+def best_bars(bars: DataFrame, instruments: DataFrame, quote: str = "USDT") -> DataFrame:
+    """One bar per symbol and open time, as :func:`load_panel` chooses it, with
+    volume, close, high and negated low as decimals ``best.v, c, h, l``."""
+    stored = filter_quote(with_symbols(bars, instruments), quote)
+    order = F.struct(volume_decimal("volume").alias("v"), price_decimal("closeprice").alias("c"),
+                     price_decimal("highprice").alias("h"), (-price_decimal("lowprice")).alias("l"))
+    return stored.groupBy("symbol", "opentime").agg(F.max(order).alias("best"))
+
+
 def align_calendar(panel: DataFrame, value_columns: list[str] | None = None) -> DataFrame:
     """Give every symbol a row for every timestamp any symbol has, with NULL
     values where it has no bar (what a time × symbol pivot does to each series).

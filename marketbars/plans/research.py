@@ -145,6 +145,14 @@ def universe_forecasts(aligned: DataFrame) -> DataFrame:
     return _universe(aligned).select("symbol", "ts", "close", *FORECASTS, "next_day_returns")
 
 
+def signals(aligned: DataFrame) -> DataFrame:
+    """``symbol, ts, close, signal, sd, next_day_returns``: the mean of the three
+    forecasts where all are present, with the symbol's whole-series volatility."""
+    df = _universe(aligned).withColumn("sd", F.stddev_samp("returns").over(series.whole()))
+    signal = sum((F.col(f) for f in FORECASTS[1:]), F.col(FORECASTS[0])) / len(FORECASTS)
+    return df.select("symbol", "ts", "close", signal.alias("signal"), "sd", "next_day_returns").filter(F.col("signal").isNotNull() & (F.col("sd") > 0))
+
+
 def _ema_study(aligned: DataFrame) -> DataFrame:
     """The EMA crossover study frame: returns, EMAs, forecasts, sizes, strategy
     returns, per symbol and day."""

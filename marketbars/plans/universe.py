@@ -44,3 +44,13 @@ def sharpe_by_liquidity_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = sharpes.join(tiers, "symbol", "inner")
     return joined.groupBy("volume_quantile", "forecast_name").agg(
         F.count("sharpe").alias("symbols"), F.avg("sharpe").alias("mean_sharpe"))
+
+
+def monthly_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The universe of each month as it could be chosen at the month's start."""
+    return U.monthly_universe(*_tables(spark, data_dir))
+
+
+def trading_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of one trade per USDT symbol and month, from daily highs and lows."""
+    return U.trading_costs(*_tables(spark, data_dir))

@@ -17,13 +17,15 @@ from pyspark.sql import types as T
 
 from marketbars import schemas
 from marketbars.functions.columns import utc_year
-from marketbars.operators import ingest, tables
+from marketbars.operators import ingest, tables, universe
 from marketbars.plans import research
 from marketbars.session import checkpoint_dir
 from marketbars.sources.store import BAR_YEAR, TableStore
 
+DAY_MS = 86_400_000
 FORECAST_TABLE = "universe_forecasts"
 REJECTS_TABLE = "kline_rejects"
+SKETCH_TABLE = "monthly_value_sketches"
 
 
 def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -154,6 +156,25 @@ def partition_bar_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def traded_value_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Write a value sketch for every month from the latest summarized one on, and
+    return the quartile edges of all periods from the sketches alone.
+
+    The latest month may have grown: its new sketch is added, and the one over
+    more bars counts. Earlier months' bars are not read again.
+    """
+    store = TableStore(spark, root)
+    known = store.read(SKETCH_TABLE) if store.exists(SKETCH_TABLE) else None
+    latest = known.agg(F.max(F.datediff("month", F.lit("1970-01-01"))).cast("long") * DAY_MS).first()[0] if known else None
+    bars = store.read("daily_bars") if latest is None else store.read_bars_since(latest)
+    fresh = universe.monthly_value_sketches(bars, store.read("instruments"))
+    if known is not None:
+        fresh = fresh.join(known.groupBy("month").agg(F.max("bars").alias("had")), "month", "left").filter("had is null or bars > had").drop("had")
+    store.append(SKETCH_TABLE, _materialize(spark, fresh))
+    sketches = store.read(SKETCH_TABLE).groupBy("month").agg(F.max_by(F.struct("bars", "sketch"), "bars").alias("s")).select("month", "s.*")
+    return universe.value_edges(sketches)
+
+
 def perp_history(spark: SparkSession, root: str) -> DataFrame:
     """Stitch the landed futures walks, and write what was rejected in them to ``kline_rejects``."""
     store = TableStore(spark, root)
