@@ -47,4 +47,51 @@ def ema_group(pdf: pd.DataFrame, spans: dict[str, int], value: str) -> pd.DataFr
     return pdf
 
 
+STATE = ["last_opentime", "rows", "seed_sum", "seed_count", "ema", "weight", "abs_sum", "abs_count"]
+STATE_SCHEMA = ("symbol string, last_opentime long, rows long, seed_sum array<double>, seed_count array<long>, "
+                "ema array<double>, weight array<double>, abs_sum double, abs_count long")
+STEP_SCHEMA = "array<struct<opentime:long,close:double,ema_fast:double,ema_slow:double,forecast:double,adjusted_forecast:double>>"
+
+
+def carry_forward(state: pd.DataFrame, bars: pd.DataFrame, spans: tuple[int, int], scale: float) -> pd.DataFrame:
+    """One symbol's forecast state after its new ``bars``, and what the causal
+    EMA table shows at each of them (``steps``).
+
+    The state is what :func:`seeded_ema` and the expanding scaling depend on: rows
+    seen, the sums that seed each EMA, each EMA with the weight that missing
+    closes have left it, and the forecast's magnitudes so far.
+    """
+    symbol = (state if len(state) else bars)["symbol"].iloc[0]
+    if len(state):
+        last, rows, seed_sum, seed_count, ema, weight, abs_sum, abs_count = state[STATE].iloc[0]
+        seed_sum, seed_count, ema, weight = (list(v) for v in (seed_sum, seed_count, ema, weight))
+        ema = [np.nan if e is None else e for e in ema]
+    else:
+        last, rows, seed_sum, seed_count, ema, weight, abs_sum, abs_count = None, 0, [0.0, 0.0], [0, 0], [np.nan] * 2, [1.0, 1.0], 0.0, 0
+    steps = []
+    bars = bars.sort_values("opentime")
+    for last, close in zip(bars["opentime"].tolist(), bars["close"].astype("float64").tolist()):
+        rows, present = rows + 1, not np.isnan(close)
+        for k, n in enumerate(spans):
+            alpha = 2 / (n + 1)
+            if rows <= n and present:
+                seed_sum[k] += close
+                seed_count[k] += 1
+            if rows == n and seed_count[k]:
+                ema[k] = seed_sum[k] / seed_count[k]
+            elif rows > n:
+                weight[k] *= 1 - alpha
+                if present:
+                    ema[k] = close if np.isnan(ema[k]) else (weight[k] * ema[k] + alpha * close) / (weight[k] + alpha)
+                    weight[k] = 1.0
+        forecast, adjusted = ema[0] - ema[1], np.nan
+        if not np.isnan(forecast):
+            abs_sum, abs_count = abs_sum + abs(forecast), abs_count + 1
+            adjusted = scale * forecast * abs_count / abs_sum if abs_sum else np.nan
+        values = (last, *(None if np.isnan(v) else float(v) for v in (close, *ema, forecast, adjusted)))
+        steps.append(dict(zip(("opentime", "close", "ema_fast", "ema_slow", "forecast", "adjusted_forecast"), values)))
+    ema = [None if np.isnan(e) else e for e in ema]
+    return pd.DataFrame([(symbol, last, rows, seed_sum, seed_count, ema, weight, abs_sum, abs_count, steps)], columns=["symbol", *STATE, "steps"])
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.columns import cap, safe_div
 from marketbars.operators import series
+from marketbars.operators.ema_kernel import STATE_SCHEMA, STEP_SCHEMA, carry_forward
 
 FORECAST_SCALE = 10.0
 FORECAST_CAP = 20.0
@@ -81,3 +82,17 @@ def bollinger_momentum(panel: DataFrame, lookback: int = 30, k: float = 2.0,
                                                              F.col(upper) - F.col(lower)) - 1)
     df = df.withColumn(out, cap(raw, FORECAST_CAP))
     return df.drop(f"{prefix}m", lower, upper)
+
+
+def carry_forecasts(state: DataFrame, bars: DataFrame, fast: int = 8, slow: int = 64) -> DataFrame:
+    """Carry the causal forecast of :func:`ema_forecast` over new ``bars``
+    ``(symbol, opentime, close)`` from each symbol's saved state.
+
+    One row per symbol: its new state, and in ``steps`` the forecast at each new
+    bar. A symbol without a state starts with its first bar; one without new bars
+    keeps its state. However bars are split into runs, the values are the same.
+    """
+    def step(known, new):
+        return carry_forward(known, new, (fast, slow), FORECAST_SCALE)
+
+    return state.groupBy("symbol").cogroup(bars.groupBy("symbol")).applyInPandas(step, f"{STATE_SCHEMA}, steps {STEP_SCHEMA}")

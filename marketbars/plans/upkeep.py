@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbars import schemas
-from marketbars.functions.columns import utc_year
-from marketbars.operators import ingest, tables, universe
+from marketbars.functions.columns import cap, epoch_ms_to_ts, utc_year
+from marketbars.operators import forecasts, ingest, panel, tables, universe
+from marketbars.operators.ema_kernel import STATE_SCHEMA, STEP_SCHEMA
 from marketbars.plans import research
 from marketbars.session import checkpoint_dir
 from marketbars.sources.store import BAR_YEAR, TableStore
@@ -25,6 +26,7 @@ from marketbars.sources.store import BAR_YEAR, TableStore
 DAY_MS = 86_400_000
 FORECAST_TABLE = "universe_forecasts"
 REJECTS_TABLE = "kline_rejects"
+STATE_TABLE = "forecast_states"
 SKETCH_TABLE = "monthly_value_sketches"
 
 
@@ -156,6 +158,38 @@ def partition_bar_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def advance_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Append new bars from landed update pages, and carry each symbol's causal EMA
+    forecast over them from its saved state; returns the forecasts at the new bars.
+
+    The first run builds the states from the stored history. Later ones read only
+    bars after each state, also those that a stopped run left without forecasts.
+    """
+    store = TableStore(spark, root)
+    if not store.exists(STATE_TABLE):
+        _carry_states(store)
+    update(store)
+    steps = _carry_states(store)
+    return steps.select("symbol", epoch_ms_to_ts("s.opentime").alias("ts"), "s.close", "s.ema_fast", "s.ema_slow", "s.forecast", "s.adjusted_forecast",
+                        cap("s.adjusted_forecast", forecasts.FORECAST_CAP).alias("clamped_forecast"))
+
+
+def _carry_states(store: TableStore) -> DataFrame:
+    """Bring every state up to its symbol's latest bar; ``(symbol, s)`` for each bar passed."""
+    spark, instruments = store.spark, store.read("instruments")
+    state = store.read(STATE_TABLE) if store.exists(STATE_TABLE) else spark.createDataFrame([], STATE_SCHEMA)
+    spans = panel.filter_quote(panel.with_symbols(store.read("daily_bars"), instruments)).groupBy("symbol").agg(F.min("opentime").alias("first"), F.max("opentime").alias("last"))
+    behind = spans.join(state.select("symbol", "last_opentime"), "symbol", "left").filter("last_opentime is null or last > last_opentime")
+    behind = _materialize(spark, behind.select("symbol", F.coalesce(F.col("last_opentime") + 1, "first").alias("since")))
+    start = behind.agg(F.min("since")).first()[0]
+    if start is None:
+        return spark.createDataFrame([], f"symbol string, s {STEP_SCHEMA[6:-1]}")
+    bars = panel.best_bars(store.read_bars_since(start), instruments).join(behind, "symbol").filter("opentime >= since")
+    carried = _materialize(spark, forecasts.carry_forecasts(state, bars.select("symbol", "opentime", F.col("best.c").cast("double").alias("close"))))
+    store.rewrite(STATE_TABLE, carried.drop("steps"))
+    return carried.select("symbol", F.explode("steps").alias("s"))
+
+
 def traded_value_edges(spark: SparkSession, root: str) -> DataFrame:
     """Write a value sketch for every month from the latest summarized one on, and
     return the quartile edges of all periods from the sketches alone.
@@ -209,7 +243,7 @@ def refresh_forecasts_after_update(spark: SparkSession, root: str) -> DataFrame:
     version."""
     store = TableStore(spark, root)
     update(store)
-    forecasts = _materialize(spark, research.universe_forecasts(
+    table = _materialize(spark, research.universe_forecasts(
         research.aligned_usdt_panel(spark, root)))
-    store.rewrite(FORECAST_TABLE, forecasts)
-    return store.read(FORECAST_TABLE, forecasts.schema)
+    store.rewrite(FORECAST_TABLE, table)
+    return store.read(FORECAST_TABLE, table.schema)
