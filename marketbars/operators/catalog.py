@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from marketbars.functions.columns import price_decimal, volume_decimal
 from marketbars.operators.panel import BAR_COLUMNS
@@ -47,18 +46,12 @@ def latest_bars(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """Every stored row at each registered coin's newest open time, with its
     symbol; repeats at the mark repeat.
 
-    Rows are first counted per ``(coin_id, opentime)`` (map-side combine), the
-    newest day per coin is picked from those counts, and the copies are
-    re-expanded: the hot coin's repeats never cross the shuffle one by one.
+    The marks are one row per coin, so the join that picks the rows moves only
+    coins and open times, or nothing where the marks fit a broadcast.
     """
-    inst = instruments.select(F.col("id").alias("coin_id"), "symbol")
-    per_day = bars.join(inst.select("coin_id"), "coin_id", "left_semi") \
-        .groupBy("coin_id", "opentime").agg(F.count(F.lit(1)).alias("copies"))
-    newest = per_day.withColumn("_mark", F.max("opentime").over(Window.partitionBy("coin_id"))) \
-        .filter(F.col("opentime") == F.col("_mark"))
-    expanded = newest.select("coin_id", "opentime",
-                             F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_one"))
-    return expanded.join(inst, "coin_id").select("opentime", "symbol", "coin_id")
+    marks = high_water_marks(bars).join(instruments.select(F.col("id").alias("coin_id"), "symbol"), "coin_id")
+    newest = marks.withColumnRenamed("last_opentime", "opentime")
+    return bars.select("coin_id", "opentime").join(newest, ["coin_id", "opentime"]).select("opentime", "symbol", "coin_id")
 
 
 def list_symbols(instruments: DataFrame) -> DataFrame:

@@ -78,17 +78,22 @@ def load_panel(bars: DataFrame, instruments: DataFrame, quote: str = "USDT",
     stored rows (repeats included). Rows sharing ``(symbol, opentime)``
     (repeats, bars stored while open, two ids of one symbol) resolve to the one
     with the greatest volume, then greatest close, compared as decimals. The
-    choice is a ``max`` over a struct, so it combines map-side.
+    choice is a ``max`` over a struct, so it combines map-side, and the copies it
+    leaves out are counted on the way: bars are scanned once.
+
+    The result is spread by symbol over an explicit number of partitions, for the
+    per-symbol steps that follow. Adaptive execution would size them by these
+    compact rows, and run the longer aligned series in a handful of tasks.
     """
     stored = filter_quote(with_symbols(bars, instruments), quote)
-    if min_bars is not None:
-        stored = stored.join(min_history(bars, min_bars).select("coin_id"),
-                             "coin_id", "left_semi")
     order = [volume_decimal("volume").alias("v"), price_decimal("closeprice").alias("c")]
     if with_high_low:
         order += [price_decimal("highprice").alias("h"), price_decimal("lowprice").alias("l")]
-    best = F.max(F.struct(*order)).alias("best")
-    out = stored.groupBy("symbol", "opentime").agg(best)
+    days = stored.groupBy("symbol", "coin_id", "opentime").agg(F.max(F.struct(*order)).alias("best"), F.count(F.lit(1)).alias("copies"))
+    days = days.repartition(int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions")), "symbol")
+    if min_bars is not None:
+        days = days.withColumn("rows", F.sum("copies").over(Window.partitionBy("symbol", "coin_id"))).filter(F.col("rows") >= min_bars)
+    out = days.groupBy("symbol", "opentime").agg(F.max("best").alias("best"))
     cols = [F.col("symbol"), epoch_ms_to_ts("opentime").alias("ts"),
             F.col("best.c").cast("double").alias("close")]
     if with_high_low:
@@ -119,11 +124,7 @@ def align_calendar(panel: DataFrame, value_columns: list[str] | None = None) ->
     """
     value_columns = value_columns or [c for c in panel.columns if c not in ("symbol", "ts")]
     values = F.struct(*[F.col(c) for c in value_columns])
-    # An explicit partition count: adaptive execution would otherwise size this
-    # shuffle by the compact per-symbol maps and run the exploded grid (and the
-    # per-symbol windows over it) in a handful of tasks.
-    partitions = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_symbol = panel.repartition(partitions, "symbol").groupBy("symbol").agg(
+    by_symbol = panel.groupBy("symbol").agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("ts"), values))).alias("_bars"))
     days = by_symbol.select(F.explode(F.map_keys("_bars")).alias("ts")).distinct()
     calendar = days.select(F.sort_array(F.collect_list("ts"))).scalar()

@@ -59,8 +59,11 @@ def trim_series(spark: SparkSession, data_dir: str, head: int = 250, tail: int =
 
 
 def wide_close_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aligned closes as a day × symbol matrix, for export."""
-    return P.to_wide(aligned_usdt_panel(spark, data_dir))
+    """Aligned closes as a day × symbol matrix, for export. The pivot itself aligns the series."""
+    bars, inst = _tables(spark, data_dir)
+    kept = P.min_history(bars).join(P.usdt_instruments(inst), F.col("coin_id") == F.col("id"))
+    symbols = [r["symbol"] for r in kept.select("symbol").distinct().orderBy("symbol").collect()]
+    return P.to_wide(load_usdt_panel(spark, data_dir), symbols)
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +188,8 @@ def strategy_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annualized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk of each symbol's daily returns and of its vol-target strategy."""
-    df = _ema_study(aligned_usdt_panel(spark, data_dir))
+    df = sizing.vol_target_position(series.returns(aligned_usdt_panel(spark, data_dir)))
+    df = df.withColumn("vol_target_return", F.col("units") * F.col("returns"))
     return df.groupBy("symbol").agg(
         F.count("returns").alias("return_days"),
         annualized_sd("returns").alias("annualized_risk"),

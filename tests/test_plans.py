@@ -33,8 +33,8 @@ def test_windows_are_partitioned_by_symbol(spark, small_dir):
 def test_panel_alignment_needs_no_join(spark, small_dir):
     text = plan(research.daily_returns(spark, small_dir))
     scans = [line for line in text.splitlines() if "FileScan" in line and "daily_bars.parquet" in line]
-    # Rows and per-coin counts, once for the panel and once for its calendar.
-    assert len(scans) == 4
+    # Once for the panel and once for its calendar, which reuses the panel's shuffle when it runs.
+    assert len(scans) == 2
     assert "SortMergeJoin" not in text and "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
     assert all("highprice" not in line for line in scans)
@@ -51,3 +51,7 @@ def test_calendar_reuses_the_panel_shuffle(spark, small_dir):
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "isFinalPlan=true" in final
     assert "ReusedExchange" in final
+
+
+def test_volatility_runs_no_python(spark, small_dir):
+    assert "InPandas" not in plan(research.annualized_volatility(spark, small_dir))
