@@ -10,9 +10,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from marketbars.llm.bytepairs import encoder
 from marketbars.llm.common import read_documents, stored, texts
 
 SEQUENCE_TOKENS = 2048
+ID_BYTES = 4
 ITEMS_PER_TASK = 200_000
 PIECE = "struct<doc_id:long,piece:int,start:long,length:long,ids_crc32:long>"
 
@@ -21,16 +23,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
     """One row per piece: a document's ids and a closing 0, cut only where longer than ``size``."""
     @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from tokenizers import Tokenizer
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer = encoder(tokenizer_file)
         for batch in batches:
             out = []
-            for at in range(0, len(batch), 64):
-                for e in tokenizer.encode_batch_fast(list(batch.iloc[at:at + 64]), add_special_tokens=False):
-                    ids = np.array(e.ids + [0], "<u4")
-                    out.append([{"piece": k, "start": s, "length": len(ids[s:s + size]), "ids_crc32": zlib.crc32(ids[s:s + size].tobytes())}
-                                for k, s in enumerate(range(0, len(ids), size))])
+            for ids in tokenizer.encode(batch.to_list()):
+                ids += bytes(ID_BYTES)  # the closing 0
+                cut = [ids[s:s + ID_BYTES * size] for s in range(0, len(ids), ID_BYTES * size)]
+                out.append([{"piece": k, "start": k * size, "length": len(c) // ID_BYTES, "ids_crc32": zlib.crc32(c)} for k, c in enumerate(cut)])
             yield pd.Series(out)
 
     return texts(docs).select("doc_id", F.explode(pieces("text")).alias("p")).select("doc_id", "p.*")
