@@ -109,7 +109,7 @@ def edited_fingerprints(docs: DataFrame, parts: int = PARTS) -> DataFrame:
     # At most one head per range; the first document also follows the last one.
     before = {place: heads[i - 1][0] for i, (_, place) in enumerate(heads)}
     lookup = docs.sparkSession.createDataFrame([(p, b) for p, b in before.items()], "place long, part int")
-    copies = (whole.join(lookup, "place").groupBy("part", "place").agg(F.min("text").alias("text"), F.min("doc_id").alias("doc_id"))
+    copies = (whole.join(F.broadcast(lookup), "place").groupBy("part", "place").agg(F.min("text").alias("text"), F.min("doc_id").alias("doc_id"))
               .select("doc_id", "text", "place", "part", F.lit(True).alias("successor")))
     rows = dealt.withColumn("successor", F.lit(False)).unionByName(copies)
 
