@@ -7,6 +7,8 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -68,12 +70,20 @@ class MergeEncoder:
                 ids = self.merge(chunk)
                 if len(chunk) <= 64:
                     if len(self.cache) >= CACHED_CHUNKS:
-                        self.cache.clear()
+                        # The chunks met first are the common ones, so the newer half goes.
+                        self.cache = dict(islice(self.cache.items(), CACHED_CHUNKS // 2))
                     self.cache[chunk] = ids
             out += ids
         return out
 
 
+@lru_cache(maxsize=2)
+def encoder(model_file: str) -> MergeEncoder:
+    """One encoder per worker process and file, so that later tasks know the chunks of earlier ones."""
+    import sentencepiece
+    return MergeEncoder(sentencepiece.SentencePieceProcessor(model_file=model_file))
+
+
 def encoded(docs: DataFrame, model_file: str) -> DataFrame:
     """Ids' count and digest, and the digest of the decoded text, for every row; null text is empty.
 
@@ -81,13 +91,12 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
     """
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        import sentencepiece
-        processor = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        encoder = MergeEncoder(processor)
+        merges = encoder(model_file)
+        processor = merges.processor
         for batch in batches:
             rows = []
             for text in batch:
-                ids = encoder.encode(text)
+                ids = merges.encode(text)
                 if ids != processor.encode(text):
                     raise ValueError(f"encoding differs from the library's for {text[:80]!r}")
                 rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
