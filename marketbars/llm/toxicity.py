@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,37 +18,51 @@ FOLDS = 4
 #: Lengths of the character n-grams; the longer ones catch word stems.
 GRAMS = (3, 5, 7)
 CACHED_WORDS = 300_000
+#: Words and n-grams are counted by checksum, in tables of this size.
+BUCKETS = 1 << 21
+EDGES = ".,;:!?*#$%&|()\"'"
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def grams(word: str) -> set[str]:
+def bucket(item: str) -> int:
+    return zlib.crc32(item.encode("utf-8", "surrogatepass")) % BUCKETS
+
+
+def grams(word: str) -> list[int]:
     padded = f"<{word}>"
-    return {padded[i:i + n] for n in GRAMS for i in range(len(padded) - n + 1)}
+    return [bucket(padded[i:i + n]) for n in GRAMS for i in range(len(padded) - n + 1)]
 
 
-def evidence(documents: list[set[str]], labels: np.ndarray) -> dict[str, float]:
-    """Log-odds of standing in a toxic document, against those of any document.
+def evidence(counts: np.ndarray, toxic: float) -> np.ndarray:
+    """Log-odds of standing in a toxic document, against those of any document, from ``counts`` of clean and toxic ones.
 
-    Three documents of the usual mix are added to every count, so rare items say little.
+    Three documents of the usual mix are added to every count, so rare items say
+    little; those in fewer than three documents say nothing.
     """
-    counts: dict[str, list[int]] = {}
-    for items, label in zip(documents, labels):
-        for item in items:
-            counts.setdefault(item, [0, 0])[label] += 1
-    toxic = (labels.sum() + 1) / (len(labels) + 2)
-    return {k: float(np.log((b + 3 * toxic) / (a + 3 * (1 - toxic)) * (1 - toxic) / toxic))
-            for k, (a, b) in counts.items() if a + b >= 3}
+    clean, bad = counts.astype(np.float32)
+    odds = np.log((bad + 3 * toxic) / (clean + 3 * (1 - toxic)) * (1 - toxic) / toxic)
+    return np.where(clean + bad >= 3, odds, 0).astype(np.float32)
+
+
+def document_counts(texts: list[str], labels: np.ndarray) -> np.ndarray:
+    """Documents by ``[table, fold, label, bucket]`` that have a word (table 0) or n-gram (table 1); one text is held at a time."""
+    counts = np.zeros((2, FOLDS, 2, BUCKETS), np.uint16)
+    for i, (text, label) in enumerate(zip(texts, labels)):
+        words = {w.strip(EDGES) for w in text.lower().split()}
+        counts[0, i % FOLDS, label, list({bucket(w) for w in words})] += 1
+        counts[1, i % FOLDS, label, list({g for w in words for g in grams(w)})] += 1
+    return counts
 
 
 @dataclass
 class Network:
     """Input tables and weights; ``weights`` holds two GRU directions, attention and output."""
 
-    words: dict[str, float] = field(default_factory=dict)
-    grams: dict[str, float] = field(default_factory=dict)
+    words: np.ndarray = field(default_factory=lambda: np.zeros(BUCKETS, np.float32))
+    grams: np.ndarray = field(default_factory=lambda: np.zeros(BUCKETS, np.float32))
     weights: dict[str, np.ndarray] = field(default_factory=dict)
     cache: dict[str, tuple[float, ...]] = field(default_factory=dict)
 
@@ -55,9 +70,9 @@ class Network:
         """Word evidence, and the strongest and mean evidence of its character n-grams."""
         found = self.cache.get(word)
         if found is None:
-            key = word.lower().strip(".,;:!?*#$%&|()\"'")
-            parts = [self.grams.get(g, 0.0) for g in grams(key)] or [0.0]
-            found = (self.words.get(key, 0.0), max(parts), sum(parts) / len(parts), float(key in self.words), 1.0)
+            key = word.lower().strip(EDGES)
+            own, parts = float(self.words[bucket(key)]), self.grams[grams(key)].tolist() or [0.0]
+            found = (own, max(parts), sum(parts) / len(parts), float(own != 0), 1.0)
             if len(self.cache) >= CACHED_WORDS:
                 self.cache.clear()
             self.cache[word] = found
@@ -132,9 +147,9 @@ class Network:
 def fit(texts: list[str], labels: list[int], epochs: int = EPOCHS) -> Network:
     """Train on document labels: each epoch learns from the highest-scoring window of every document."""
     rng, y = np.random.default_rng(3), np.array(labels, int)
-    words = [{w.lower().strip(".,;:!?*#$%&|()\"'") for w in t.split()} for t in texts]
-    pieces = [set().union(*map(grams, w)) if w else set() for w in words]
-    model = Network(evidence(words, y), evidence(pieces, y))
+    toxic = (y.sum() + 1) / (len(y) + 2)
+    counts = document_counts(texts, y)
+    model = Network(*(evidence(c.sum(axis=0), toxic) for c in counts))
     shapes = {"a": (2 * HIDDEN,), "o": (2 * HIDDEN,), "bias": (1,)}
     for d in "fb":
         shapes |= {"x" + d: (5, 3 * HIDDEN), "h" + d: (HIDDEN, 3 * HIDDEN), "c" + d: (3 * HIDDEN,)}
@@ -144,8 +159,7 @@ def fit(texts: list[str], labels: list[int], epochs: int = EPOCHS) -> Network:
     # Documents are read with the evidence of the other folds, as unseen ones will be.
     parts: list[np.ndarray] = [np.zeros(0)] * len(y)
     for f in range(FOLDS):
-        others = [i for i in range(len(y)) if i % FOLDS != f]
-        reader = Network(evidence([words[i] for i in others], y[others]), evidence([pieces[i] for i in others], y[others]))
+        reader = Network(*(evidence(np.delete(c, f, axis=0).sum(axis=0), toxic) for c in counts))
         for i in range(f, len(y), FOLDS):
             parts[i] = reader.windows(texts[i])
     # Before the network has learnt anything, the window with the strongest word stands for its document.
