@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -17,10 +18,12 @@ PASSAGE_WORDS = 50
 SIMILARITY = 0.8
 #: Two texts that have 0.8 of each other's shingles agree on one hash with probability 0.67, and on one of 16 pairs of
 #: hashes with 0.9999.
-KEYS = 16
+HASH_PAIRS = 16
+#: Texts worked on at once in a task.
+TEXTS_AT_ONCE = 500
 WORD = re.compile(r"\S+")
 WORD_MIXER = np.uint64(0x9E3779B97F4A7C15)
-MIXERS = np.random.default_rng(7).integers(1, 2**32, 2 * KEYS, dtype=np.uint32) | np.uint32(1)
+MIXERS = np.random.default_rng(7).integers(1, 2**32, 2 * HASH_PAIRS, dtype=np.uint32) | np.uint32(1)
 
 
 def shingles(text: str) -> np.ndarray:
@@ -41,32 +44,114 @@ def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[..., :-rest], values[..., rest:]) if rest else values
 
 
-def stretch_keys(base: np.ndarray, least: int) -> np.ndarray:
-    """Keys of every stretch of ``least`` shingles: per pair of hashes, the two minima in one number.
+def unbroken_run(least: int, similarity: float) -> tuple[int, int]:
+    """Length of a run of common shingles that every near copy of ``least`` shingles keeps, and how often it fits in.
 
-    Neighbouring stretches mostly have the same minima, and are then named once.
+    An added or removed word breaks four shingles, so the share of shingles that
+    may differ leaves only a few pieces.
     """
-    mixed = (base >> np.uint64(32)).astype(np.uint32) * MIXERS[:, None]
-    mixed ^= mixed >> np.uint32(15)
-    low = sliding_minima(mixed * MIXERS[::-1, None], least)
-    fresh = np.ones((KEYS, low.shape[1]), bool)
-    changed = low[:, 1:] != low[:, :-1]
-    fresh[:, 1:] = changed[::2] | changed[1::2]
-    return (low[::2][fresh].astype(np.int64) << 32) | low[1::2][fresh]
+    common = math.ceil(similarity * least - 1e-9)
+    pieces = (least - common) // (SHINGLE_WORDS - 1) + 1
+    run = max(common // pieces, 1)
+    return run, common - pieces * (run - 1)
 
 
-def keyed_stretches(docs: DataFrame, passage_words: int) -> DataFrame:
-    """``(key, doc_id)``: the keys of all stretches as long as a passage."""
-    least = passage_words - SHINGLE_WORDS + 1
+def run_marks(docs: DataFrame, least: int, run: int) -> DataFrame:
+    """``(mark, doc_id)``: the smallest of every ``run`` consecutive shingles, in texts as long as a passage."""
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[at:at + TEXTS_AT_ONCE]
+                marks = [np.unique(sliding_minima(base, run)) if len(base) >= least else base[:0] for base in map(shingles, part["text"])]
+                yield pd.DataFrame({"mark": np.concatenate(marks).view(np.int64), "doc_id": np.repeat(part["doc_id"].to_numpy(), [len(m) for m in marks])})
+
+    return docs.mapInPandas(found, "mark long, doc_id long")
+
 
+def promising_regions(base: np.ndarray, shared: np.ndarray, least: int, similarity: float) -> list[np.ndarray]:
+    """The parts of a text's shingles in which a stretch of ``least`` has enough marks that other texts share."""
+    run, needed = unbroken_run(least, similarity)
+    if len(base) < least:
+        return []
+    held = np.r_[0, np.cumsum(np.isin(sliding_minima(base, run), shared))]
+    fits = least - run + 1
+    starts = np.flatnonzero(held[fits:] - held[:-fits] >= needed)
+    runs = np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else []
+    return [base[r[0]:r[-1] + least] for r in runs]
+
+
+def compact_windows(values: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Compact windows of the regions between ``bounds``: the first stretch that each one covers, and its minimum.
+
+    The Cartesian trees of all regions grow together, one level at a time: the
+    minimum of a part is its root and splits it in two. All stretches inside the
+    part that hold the root share it as their minimum, and form one window.
+    Parts shorter than ``least`` hold no stretch and are not split further.
+    """
+    placed = np.r_[(values.astype(np.uint64) << np.uint64(32)) | np.arange(len(values), dtype=np.uint64), np.uint64(0)]
+    left, right = bounds[:-1], bounds[1:]
+    firsts, minima = [left[:0]], [values[:0]]
+    while len(left):
+        root = np.minimum.reduceat(placed, np.stack([left, right], 1).ravel())[::2]
+        at = (root & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        firsts.append(np.maximum(left, at - least + 1))
+        minima.append((root >> np.uint64(32)).astype(np.uint32))
+        left, right = np.r_[left, at + 1], np.r_[at, right]
+        long = right - left >= least
+        left, right = left[long], right[long]
+    first, low = np.concatenate(firsts), np.concatenate(minima)
+    order = np.argsort(first)
+    return first[order], low[order]
+
+
+def joined_windows(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Interval join of two hashes' compact windows: where each overlap begins, and both minima in one number.
+
+    The windows of either hash cover every stretch once, so an overlap begins
+    wherever a window of either begins.
+    """
+    at = np.union1d(one[0], two[0])
+    low = [w[1][np.searchsorted(w[0], at, "right") - 1].astype(np.int64) for w in (one, two)]
+    return at, (low[0] << 32) | low[1]
+
+
+def window_keys(regions: list[np.ndarray], least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per pair of hashes, the region and the key of every overlap of their compact windows."""
+    bounds = np.r_[0, np.cumsum([len(r) for r in regions], dtype=np.int64)]
+    base = (np.concatenate(regions) >> np.uint64(32)).astype(np.uint32)
+
+    def windows(k: int) -> tuple[np.ndarray, np.ndarray]:
+        mixed = base * MIXERS[k]
+        mixed ^= mixed >> np.uint32(15)
+        return compact_windows(mixed * MIXERS[-1 - k], bounds, least)
+
+    for k in range(0, 2 * HASH_PAIRS, 2):
+        at, keys = joined_windows(windows(k), windows(k + 1))
+        yield np.searchsorted(bounds, at, "right") - 1, keys
+
+
+def keyed_windows(docs: DataFrame, least: int, similarity: float) -> DataFrame:
+    """``(key, doc_id)`` of the promising regions of ``(doc_id, text, marks)``."""
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                keys = [stretch_keys(base, least) if len(base) >= least else np.zeros(0, np.int64) for base in map(shingles, part["text"])]
-                yield pd.DataFrame({"key": np.concatenate(keys), "doc_id": np.repeat(part["doc_id"].to_numpy(), [len(k) for k in keys])})
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[at:at + TEXTS_AT_ONCE]
+                regions, owners = [], []
+                for doc_id, text, marks in zip(part["doc_id"], part["text"], part["marks"]):
+                    own = promising_regions(shingles(text), np.asarray(marks, np.int64).view(np.uint64), least, similarity)
+                    regions += own
+                    owners += [doc_id] * len(own)
+                if regions:
+                    ids = np.array(owners, np.int64)
+                    for region, keys in window_keys(regions, least):
+                        yield pd.DataFrame({"key": keys, "doc_id": ids[region]})
+
+    return docs.select("doc_id", "text", "marks").mapInPandas(found, "key long, doc_id long")
 
-    return docs.select("doc_id", "text").mapInPandas(found, "key long, doc_id long")
+
+def held_by_several(rows: DataFrame, key: str) -> DataFrame:
+    """``(key, source_id)``: the keys that more than one document has, with the smallest of these documents."""
+    return rows.groupBy(key).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id").drop("last_id")
 
 
 def dense_stretches(run: np.ndarray, least: int, similarity: float) -> list[tuple[int, int]]:
@@ -103,16 +188,20 @@ def matching_spans(text: str, source: np.ndarray, passage_words: int, similarity
 def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, source_id, start, end)``: passages that an earlier document has too.
 
-    Documents with an equal key are tied to the smallest doc_id that has it,
-    never to each other. A key joins the minima of two hashes, so a line that
-    many documents have seldom decides it alone. Every tied pair is verified on
-    its whole texts. Offsets are code points, end exclusive. Rows without doc_id
-    or text take no part; of rows that share a doc_id, the first text counts.
+    Texts are first narrowed to the regions that share runs of shingles with
+    another text. There, overlapping compact windows of two hashes give the
+    keys. Documents with an equal key are tied to the smallest doc_id that has
+    it, never to each other. A line that many documents have seldom decides both
+    hashes. Every tied pair is verified on its whole texts. Offsets are code
+    points, end exclusive. Rows without doc_id or text take no part; of rows
+    that share a doc_id, the first text counts.
     """
+    least = passage_words - SHINGLE_WORDS + 1
     whole = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    keys = stored(keyed_stretches(whole, passage_words))
-    first = keys.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id")
-    pairs = stored(keys.join(stored(first.drop("last_id")), "key").where("doc_id > source_id").select("doc_id", "source_id").distinct())
+    marks = stored(run_marks(whole, least, unbroken_run(least, similarity)[0]))
+    shared = marks.join(stored(held_by_several(marks, "mark")), "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
+    keys = stored(keyed_windows(whole.join(shared, "doc_id"), least, similarity))
+    pairs = stored(keys.join(stored(held_by_several(keys, "key")), "key").where("doc_id > source_id").select("doc_id", "source_id").distinct())
 
     @F.pandas_udf("array<struct<start:int,end:int>>")
     def verified(text: pd.Series, source: pd.Series) -> pd.Series:
@@ -141,9 +230,10 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
             out.append(t)
         return pd.Series(out, dtype=object)
 
-    cuts = passages.groupBy(F.col("doc_id").alias("_cut_id")).agg(F.collect_set(F.struct("start", "end")).alias("_cuts"))
-    joined = docs.join(cuts, F.col("doc_id") == F.col("_cut_id"), "left")
-    return joined.withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(cut("text", "_cuts"))).select(*docs.columns)
+    cuts = passages.groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+    joined = docs.select(F.struct("*").alias("row")).join(cuts, F.col("row.doc_id") == F.col("cut_id"), "left")
+    text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(cut("row.text", "cuts"))
+    return joined.select(*(text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def repeated_passage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
