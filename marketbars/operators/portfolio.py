@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketbars.functions.columns import safe_div
+from marketbars.functions.columns import safe_div, utc_date
 
 TARGET = 0.2
 FACTOR = 19.0
@@ -45,17 +45,21 @@ def positions(books: DataFrame) -> DataFrame:
     return books.select("ts", F.explode("held").alias("h")).select("h.symbol", "ts", "h.close", "h.signal", "h.ret", "h.weight")
 
 
-def turnover(books: DataFrame) -> DataFrame:
-    """``(ts, turnover)``: how far the weights moved since the day before; absent positions weigh nothing.
+def weight_changes(held: DataFrame, days: DataFrame) -> DataFrame:
+    """``(ts, symbol, change)``: how far each weight moved since the day before; absent positions weigh nothing.
 
     Each position counts for its own day and against the next one, so entries and exits need no join of days.
     """
-    days = books.select("ts").withColumn("next_ts", F.lead("ts").over(Window.orderBy("ts")))
+    days = days.select("ts").withColumn("next_ts", F.lead("ts").over(Window.orderBy("ts")))
     weight = F.coalesce("weight", F.lit(0.0))
     both = F.array(F.struct(F.col("ts").alias("ts"), weight.alias("change")), F.struct(F.col("next_ts").alias("ts"), (-weight).alias("change")))
-    moves = positions(books).join(days, "ts").select("symbol", F.explode(both).alias("m")).filter(F.col("m.ts").isNotNull())
-    changes = moves.groupBy(F.col("m.ts").alias("ts"), "symbol").agg(F.sum("m.change").alias("change"))
-    return changes.groupBy("ts").agg(F.sum(F.abs("change")).alias("turnover"))
+    moves = held.join(days, "ts").select("symbol", F.explode(both).alias("m")).filter(F.col("m.ts").isNotNull())
+    return moves.groupBy(F.col("m.ts").alias("ts"), "symbol").agg(F.sum("m.change").alias("change"))
+
+
+def turnover(books: DataFrame) -> DataFrame:
+    """``(ts, turnover)``: the size of all weight changes of a day."""
+    return weight_changes(positions(books), books).groupBy("ts").agg(F.sum(F.abs("change")).alias("turnover"))
 
 
 def daily_results(books: DataFrame) -> DataFrame:
@@ -69,6 +73,53 @@ def daily_results(books: DataFrame) -> DataFrame:
                        (F.greatest(F.lit(0.0), F.max("equity").over(so_far)) - F.col("equity")).alias("drawdown"))
 
 
+def walk_forward_books(signals: DataFrame, warm_up: int = 365, target: float = TARGET, factor: float = FACTOR) -> DataFrame:
+    """``(ts, held)`` as in :func:`daily_books`, but each day's weights use only what was known that day.
+
+    ``signals`` has ``symbol, ts, signal, sd, next_day_returns`` for every symbol and
+    day, and ``tradable``. The common factor comes from the base returns of earlier
+    days; until there are ``warm_up`` of them, weights are NULL. Days without
+    positions keep a row with an empty list.
+    """
+    tilt = F.col("signal") * target / (MEAN_FORECAST * F.col("sd") * factor)
+    position = F.when(F.col("tradable") & F.col("signal").isNotNull() & (F.col("sd") > 0), F.struct("symbol", F.col("next_day_returns").alias("ret"), tilt.alias("tilt")))
+    days = signals.groupBy("ts").agg(F.collect_list(position).alias("held"))
+    earlier = Window.orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the days' returns pass through the running window, not their positions.
+    base = days.select("ts", safe_div(_total(F.transform("held", lambda h: h["tilt"] * h["ret"])), F.size("held")).alias("base"))
+    known = F.when(F.count("base").over(earlier) >= warm_up, F.stddev_samp("base").over(earlier))
+    scales = base.select("ts", safe_div(F.lit(target), factor * known).alias("scale"))
+    return days.join(scales, "ts").withColumn("scale", safe_div(F.col("scale"), F.size("held"))).select("ts", F.transform("held", lambda h: F.struct(
+        h["symbol"].alias("symbol"), h["ret"].alias("ret"), (h["tilt"] * F.col("scale")).alias("weight"))).alias("held"))
+
+
+def results_after_costs(books: DataFrame, costs: DataFrame) -> DataFrame:
+    """Daily results from the first position on, less what the trades cost.
+
+    ``costs`` has ``symbol, month, cost``. A trade pays the symbol's latest cost of
+    an earlier month, or nothing if there is none. The last day has no return yet.
+    """
+    month = F.trunc(utc_date(F.unix_millis("ts")), "month")
+    held = books.select("ts", F.explode("held").alias("h")).select("ts", "h.symbol", "h.weight").filter("weight is not null")
+    changes = weight_changes(held, books).withColumn("month", month)
+    # Each cost holds from the month after its own until the next one is known.
+    following = F.lead("month").over(Window.partitionBy("symbol").orderBy("month"))
+    start = F.add_months("month", 1)
+    until = F.greatest(start, F.coalesce(following, books.select(F.max(month)).scalar()))
+    valid = costs.withColumn("until", until).select("symbol", "cost", F.explode(F.sequence(start, "until", F.expr("interval 1 month"))).alias("month"))
+    moved = F.abs("change")
+    trades = changes.join(valid, ["symbol", "month"], "left").groupBy("ts").agg(F.sum(moved).alias("turnover"), F.sum(moved * F.coalesce("cost", F.lit(0.0))).alias("costs"))
+    by_time, nothing = Window.orderBy("ts"), F.lit(0.0)
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    days = books.select("ts", F.size(F.filter("held", lambda h: h["weight"].isNotNull())).cast("long").alias("positions"),
+                        F.coalesce(_total(F.transform("held", lambda h: h["weight"] * h["ret"])), nothing).alias("gross"))
+    days = days.join(trades, "ts", "left").withColumn("started", F.sum("positions").over(so_far) > 0)
+    days = days.withColumn("gross_return", F.when(F.lead("ts").over(by_time).isNotNull(), F.col("gross"))).withColumn("costs", F.coalesce("costs", nothing))
+    days = days.filter("started").withColumn("net_return", F.col("gross_return") - F.col("costs"))
+    return days.select("ts", "positions", F.coalesce("turnover", nothing).alias("turnover"), "gross_return", "costs", "net_return",
+                       F.coalesce(F.sum("net_return").over(so_far), nothing).alias("equity"))
+
+
 STATE = ["days", "total", "squares", "turnover", "high", "low", "fall"]
 
 

@@ -8,6 +8,9 @@ table is assumed; plain Parquet has no transactions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,6 +21,7 @@ from marketbars.operators import catalog, ingest
 
 VALUES = ["open", "high", "low", "close", "volume"]
 STORED_VALUES = ["openprice", "highprice", "lowprice", "closeprice", "volume"]
+DAY_MS = 86_400_000
 
 
 class UnknownSymbolError(ValueError):
@@ -126,6 +130,33 @@ def missing_bars(bars: DataFrame, instruments: DataFrame, candles: DataFrame) ->
     return holes.select("coin_id", "opentime", *[F.col(f"c.{v}").alias(s) for v, s in zip(VALUES, STORED_VALUES)])
 
 
+def _same_value(a, b):
+    """Equal as decimal numbers; as text if either is none. Numbers of 10^20 and more are compared to 8 decimals."""
+    by_scale = [a.try_cast(t) == b.try_cast(t) for t in ("decimal(38,18)", "decimal(38,8)")]
+    return F.coalesce(*by_scale, a.eqNullSafe(b))
+
+
+def _differs(final: str):
+    """True where a stored bar has other values than the candle in ``final``."""
+    return ~reduce(and_, [_same_value(F.col(s), F.col(f"{final}.{s}")) for s in STORED_VALUES])
+
+
+def wrong_bars(bars: DataFrame, instruments: DataFrame, candles: DataFrame, now_ms: int) -> DataFrame:
+    """``(coin_id, opentime, wrong_rows, final)``: keys with stored rows that differ from
+    the exchange's candle of a day that has ended, with the candle's values."""
+    ended = futures_candles(candles, instruments).filter(F.col("opentime") + DAY_MS <= now_ms)
+    final = F.struct(*[F.col(f"c.{v}").alias(s) for v, s in zip(VALUES, STORED_VALUES)])
+    return bars.join(ended.select("coin_id", "opentime", final.alias("final")), ["coin_id", "opentime"]).filter(_differs("final")) \
+        .groupBy("coin_id", "opentime").agg(F.count("*").alias("wrong_rows"), F.first("final").alias("final"))
+
+
+def corrected_bars(bars: DataFrame, wrong: DataFrame) -> DataFrame:
+    """All stored rows, the wrong ones with the candle's values; right rows of the same key stay as written."""
+    both = bars.join(wrong.select("coin_id", "opentime", "final"), ["coin_id", "opentime"], "left")
+    both = both.withColumn("wrong", F.col("final").isNotNull() & _differs("final"))
+    return both.select("coin_id", "opentime", *[F.when(F.col("wrong"), F.col(f"final.{s}")).otherwise(F.col(s)).alias(s) for s in STORED_VALUES])
+
+
 def new_rejects(rejects: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Rejects not yet recorded (null-safe on ``pos``)."""
     if stored is None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.columns import safe_div
 from marketbars.operators import portfolio as B
-from marketbars.plans import research
+from marketbars.plans import research, universe
 
 CAPITAL = 100_000.0
 
@@ -36,3 +36,11 @@ def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the portfolio's volatility and return each symbol made."""
     return B.risk_contributions(_books(spark, data_dir))
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The portfolio as it could have been traded: each month's universe, forecasts,
+    sizes and trading costs all come from earlier days."""
+    members = universe.monthly_universe(spark, data_dir)
+    signals = research.causal_signals(research.aligned_usdt_panel(spark, data_dir, min_bars=1), members)
+    return B.results_after_costs(B.walk_forward_books(signals), universe.trading_costs(spark, data_dir))

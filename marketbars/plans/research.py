@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketbars.functions.columns import cap, safe_div
+from marketbars.functions.columns import cap, safe_div, utc_date
 from marketbars.functions.stats import annualized_sd, pair_count, pearson_r, sharpe, t_test_p_value
 from marketbars.operators import evaluation, forecasts, panel as P, series, sizing
 from marketbars.sources.store import read_table
@@ -148,12 +148,31 @@ def universe_forecasts(aligned: DataFrame) -> DataFrame:
     return _universe(aligned).select("symbol", "ts", "close", *FORECASTS, "next_day_returns")
 
 
+def _basket_signal() -> Column:
+    """Mean of the three forecasts; NULL if one is."""
+    return sum((F.col(f) for f in FORECASTS[1:]), F.col(FORECASTS[0])) / len(FORECASTS)
+
+
 def signals(aligned: DataFrame) -> DataFrame:
     """``symbol, ts, close, signal, sd, next_day_returns``: the mean of the three
     forecasts where all are present, with the symbol's whole-series volatility."""
     df = _universe(aligned).withColumn("sd", F.stddev_samp("returns").over(series.whole()))
-    signal = sum((F.col(f) for f in FORECASTS[1:]), F.col(FORECASTS[0])) / len(FORECASTS)
-    return df.select("symbol", "ts", "close", signal.alias("signal"), "sd", "next_day_returns").filter(F.col("signal").isNotNull() & (F.col("sd") > 0))
+    return df.select("symbol", "ts", "close", _basket_signal().alias("signal"), "sd", "next_day_returns").filter(F.col("signal").isNotNull() & (F.col("sd") > 0))
+
+
+def causal_signals(aligned: DataFrame, members: DataFrame) -> DataFrame:
+    """``symbol, ts, signal, sd, next_day_returns, tradable``, each row from its own
+    and earlier days only, but for the next day's return.
+
+    ``members`` has the ``month`` and ``symbol`` of every month's universe. They join
+    as one list per symbol, which keeps the panel partitioned as it is.
+    """
+    df = forecasts.ema_forecast(aligned).withColumnRenamed("clamped_forecast", FORECASTS[0]).drop("forecast")
+    df = forecasts.bollinger_momentum(forecasts.breakout(df, 60, out=FORECASTS[1]), 30, 2.0, out=FORECASTS[2])
+    df = df.withColumn("sd", F.stddev_samp("returns").over(series.running()))
+    df = df.join(members.groupBy("symbol").agg(F.collect_list("month").alias("months")), "symbol", "left")
+    tradable = F.coalesce(F.array_contains("months", F.trunc(utc_date(F.unix_millis("ts")), "month")), F.lit(False))
+    return df.select("symbol", "ts", _basket_signal().alias("signal"), "sd", "next_day_returns", tradable.alias("tradable"))
 
 
 def _ema_study(aligned: DataFrame) -> DataFrame:

@@ -148,14 +148,35 @@ def repair_bar_gaps(spark: SparkSession, root: str, candles: DataFrame) -> DataF
     return rows
 
 
+def reconcile_stored_bars(spark: SparkSession, root: str, candles: DataFrame, now_ms: int) -> DataFrame:
+    """Give stored bars that differ from the exchange's final candles the candles' values,
+    such as bars stored while their day was open; returns the corrected keys.
+
+    The bar table is rewritten only if a row is wrong, and keeps its layout.
+    """
+    store = TableStore(spark, root)
+    bars = store.read("daily_bars")
+    wrong = _materialize(spark, tables.wrong_bars(bars, store.read("instruments"), candles, now_ms))
+    if not wrong.isEmpty():
+        rows = tables.corrected_bars(bars, wrong)
+        if store.by_year("daily_bars"):
+            _rewrite_by_year(store, rows)
+        else:
+            store.rewrite("daily_bars", rows)
+    return wrong.select("coin_id", "opentime", "wrong_rows", "final.*")
+
+
+def _rewrite_by_year(store: TableStore, bars: DataFrame) -> str:
+    order = [BAR_YEAR, "coin_id", "opentime"]
+    rows = bars.withColumn(BAR_YEAR, utc_year("opentime"))
+    return store.rewrite("daily_bars", rows.repartitionByRange(*order).sortWithinPartitions(*order), BAR_YEAR)
+
+
 def partition_bar_table(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the bar table in one folder per UTC year, sorted by coin and open
     time within files; returns the rewritten table with its ``bar_year``."""
     store = TableStore(spark, root)
-    order = [BAR_YEAR, "coin_id", "opentime"]
-    rows = store.read("daily_bars").withColumn(BAR_YEAR, utc_year("opentime"))
-    path = store.rewrite("daily_bars", rows.repartitionByRange(*order).sortWithinPartitions(*order), BAR_YEAR)
-    return spark.read.parquet(path)
+    return spark.read.parquet(_rewrite_by_year(store, store.read("daily_bars")))
 
 
 def advance_forecasts(spark: SparkSession, root: str) -> DataFrame:

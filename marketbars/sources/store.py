@@ -97,17 +97,18 @@ class TableStore:
         if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
             raise ValueError(f"{path} is a single file; appends need a folder table")
         writer = df.write
-        if self._by_year(name):
+        if self.by_year(name):
             writer = df.withColumn(BAR_YEAR, utc_year("opentime")).write.partitionBy(BAR_YEAR)
         writer.mode("append").parquet(path)
 
-    def _by_year(self, name: str) -> bool:
+    def by_year(self, name: str) -> bool:
+        """Whether the table is split into folders by year."""
         return name == "daily_bars" and BAR_YEAR in self.spark.read.parquet(self.path(name)).columns
 
     def read_bars_since(self, opentime: int) -> DataFrame:
         """Stored bars from an open time on; of a table split by year, only the folders that can hold them."""
         since = F.lit(opentime).cast("long")
-        if not self._by_year("daily_bars"):
+        if not self.by_year("daily_bars"):
             return self.read("daily_bars").filter(F.col("opentime") >= since)
         rows = self.spark.read.parquet(self.path("daily_bars")).filter((F.col(BAR_YEAR) >= utc_year(since)) & (F.col("opentime") >= since))
         return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.DAILY_BARS.fields])

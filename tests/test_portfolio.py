@@ -142,3 +142,36 @@ def test_value_edges_grow_by_month(spark, scratch, coins):
     for q, edge in ((0.25, total["q25"]), (0.5, total["q50"]), (0.75, total["q75"])):
         below = sum(v < edge for v in values)
         assert abs(below - q * len(values)) <= 0.01 * len(values) + 1
+
+
+def test_walk_forward_equals_a_plain_loop(spark):
+    rng, names, start = random.Random(6), "ABC", dt.datetime(2023, 1, 20)
+    days = [start + dt.timedelta(days=i) for i in range(90)]
+    rows = []
+    for i, ts in enumerate(days):
+        for s in names:
+            signal = None if rng.random() < 0.1 else rng.uniform(-20, 20)
+            rows.append((s, ts, signal, 0.05, rng.gauss(0, 0.05) if ts != days[-1] else None, s != "C" and not 60 <= i < 63))
+    costs = {("A", dt.date(2023, 1, 1)): 0.001, ("A", dt.date(2023, 3, 1)): 0.005, ("B", dt.date(2023, 2, 1)): 0.002}
+    frame = spark.createDataFrame(rows, "symbol string, ts timestamp, signal double, sd double, next_day_returns double, tradable boolean")
+    charged = spark.createDataFrame([(*k, v) for k, v in costs.items()], "symbol string, month date, cost double")
+    got = portfolio.results_after_costs(portfolio.walk_forward_books(frame, warm_up=20), charged).orderBy("ts").collect()
+    past, before, equity, expected = [], {}, 0.0, []
+    for ts in days:
+        held = {s: (x * 0.2 / (10 * 0.05 * 19), r) for s, t, x, _, r, ok in rows if t == ts and ok and x is not None}
+        scale = 0.2 / (19 * stdev(past)) / max(len(held), 1) if len(past) >= 20 else None
+        weights = {s: b * scale for s, (b, _) in held.items()} if scale else {}
+        moved = {s: abs(weights.get(s, 0) - before.get(s, 0)) for s in names}
+        price = {s: max(((m, c) for (n, m), c in costs.items() if n == s and m < ts.date().replace(day=1)), default=(None, 0.0))[1] for s in names}
+        paid = sum(moved[s] * price[s] for s in names)
+        gross = None if ts == days[-1] else sum(w * held[s][1] for s, w in weights.items())
+        equity += 0 if gross is None else gross - paid
+        if weights or expected:
+            expected.append((ts, len(weights), sum(moved.values()), gross, paid, None if gross is None else gross - paid, equity))
+        before = weights
+        if held and ts != days[-1]:
+            past.append(sum(b * r for b, r in held.values()) / len(held))
+    assert len(got) == len(expected) and {r["positions"] for r in got} == {0, 1, 2}
+    for r, e in zip(got, expected):
+        assert [v is None for v in r] == [v is None for v in e] and r["ts"] == e[0]
+        assert [v for v in r[1:] if v is not None] == pytest.approx([v for v in e[1:] if v is not None], abs=1e-12)

@@ -10,7 +10,7 @@ from marketbars.functions.candles import parse_body
 from marketbars.functions.columns import exact_product, price_double
 from marketbars.functions.stats import pair_count, pearson_r, t_test_p_value
 from marketbars.operators.universe import _label
-from marketbars.plans import fetching
+from marketbars.plans import fetching, upkeep
 from marketbars.sources.exchange import Endpoints, walk_backward
 from marketbars.sources.store import TableStore
 
@@ -68,3 +68,27 @@ def test_requests_are_answered_from_tables_of_candles_and_symbols(spark, scratch
     assert {c[0] // day for p in pages["NEWUSDT"] for c in p} == set(range(1, 1201)) and len(pages["NEWUSDT"][0]) == 500
     assert store.read("kline_responses").count() == len(rows)
     assert len(json.loads(store.read("exchange_info").first()["body"])["symbols"]) == 3
+
+
+def test_stored_bars_take_the_final_candles_values(spark, scratch):
+    day, store = 86_400_000, TableStore(spark, scratch)
+    store.create("daily_bars", schemas.DAILY_BARS)
+    store.create("instruments", schemas.INSTRUMENTS)
+    store.append("instruments", spark.createDataFrame([(1, "AUSDT"), (2, "AUSDT"), (3, "BUSDT")], schemas.INSTRUMENTS))
+    right, still_open = ["1.50", "2", "1", "1.5", "10"], ["1.5", "1.7", "1", "1.6", "4"]
+    stored = [(1, day, *right), (1, day, *still_open), (1, day, *still_open), (2, day, *right), (2, 2 * day, *still_open),
+              (1, 3 * day, *still_open), (3, day, *still_open), (None, day, *still_open), (9, day, *still_open), (2, 4 * day, "x", "2", "1", "1.5", "10")]
+    store.append("daily_bars", spark.createDataFrame(stored, schemas.DAILY_BARS))
+    candles = spark.createDataFrame([(i, "futures", "AUSDT", "1d", t * day, json.dumps([t * day, *values])) for i, (t, values) in enumerate([
+        (1, ["9", "9", "9", "9", "9"]), (1, ["1.5", "2.0", "1", "1.500", "10"]), (2, right), (3, right), (4, right), (5, right)])],
+        "candle_id long, market string, symbol string, bar_interval string, opentime long, candle string")
+    fix = lambda: upkeep.reconcile_stored_bars(spark, scratch, candles.filter(F.col("opentime") != 4 * day), now_ms=3 * day)
+    got = {tuple(r)[:3]: list(r)[3:] for r in fix().collect()}
+    # The third day has not ended; the latest candle of the first day counts.
+    assert got == {(1, day, 2): ["1.5", "2.0", "1", "1.500", "10"], (2, 2 * day, 1): right}
+    expected = [(1, day, *right)] + [(1, day, "1.5", "2.0", "1", "1.500", "10")] * 2 + [stored[3], (2, 2 * day, *right), *stored[5:]]
+    assert sorted(map(tuple, store.read("daily_bars").collect()), key=str) == sorted(expected, key=str)
+    assert fix().count() == 0
+    upkeep.partition_bar_table(spark, scratch)
+    text = upkeep.reconcile_stored_bars(spark, scratch, candles, now_ms=5 * day).collect()
+    assert {tuple(r)[:3] for r in text} == {(1, 3 * day, 1), (2, 4 * day, 1)} and store.by_year("daily_bars")
