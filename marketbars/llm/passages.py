@@ -23,6 +23,9 @@ HASH_PAIRS = 16
 TEXTS_AT_ONCE = 500
 WORD = re.compile(r"\S+")
 WORD_MIXER = np.uint64(0x9E3779B97F4A7C15)
+#: Multiplying by one and then the other gives a 32-bit number back.
+SCATTER = np.uint32(0x9E3779B1)
+GATHER = np.uint32(pow(int(SCATTER), -1, 2**32))
 MIXERS = np.random.default_rng(7).integers(1, 2**32, 2 * HASH_PAIRS, dtype=np.uint32) | np.uint32(1)
 
 
@@ -86,18 +89,23 @@ def compact_windows(values: np.ndarray, bounds: np.ndarray, least: int) -> tuple
     The Cartesian trees of all regions grow together, one level at a time: the
     minimum of a part is its root and splits it in two. All stretches inside the
     part that hold the root share it as their minimum, and form one window.
-    Parts shorter than ``least`` hold no stretch and are not split further.
+    Parts shorter than ``least`` hold no stretch and are not split further. Of
+    equal minima a scattered position comes first, so that texts that repeat
+    themselves give no deep trees.
     """
-    placed = np.r_[(values.astype(np.uint64) << np.uint64(32)) | np.arange(len(values), dtype=np.uint64), np.uint64(0)]
+    scattered = np.arange(len(values), dtype=np.uint32) * SCATTER
+    placed = np.r_[(values.astype(np.uint64) << np.uint64(32)) | scattered, np.uint64(0)]
     left, right = bounds[:-1], bounds[1:]
     firsts, minima = [left[:0]], [values[:0]]
     while len(left):
         root = np.minimum.reduceat(placed, np.stack([left, right], 1).ravel())[::2]
-        at = (root & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        at = (root.astype(np.uint32) * GATHER).astype(np.int64)
         firsts.append(np.maximum(left, at - least + 1))
         minima.append((root >> np.uint64(32)).astype(np.uint32))
-        left, right = np.r_[left, at + 1], np.r_[at, right]
-        long = right - left >= least
+        left, right = np.concatenate([left, at + 1]), np.concatenate([at, right])
+        long = np.flatnonzero(right - left >= least)
+        # From the last part to the first, so that nothing between two parts is looked through.
+        long = long[np.argsort(-left[long])]
         left, right = left[long], right[long]
     first, low = np.concatenate(firsts), np.concatenate(minima)
     order = np.argsort(first)
@@ -110,7 +118,8 @@ def joined_windows(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np
     The windows of either hash cover every stretch once, so an overlap begins
     wherever a window of either begins.
     """
-    at = np.union1d(one[0], two[0])
+    at = np.sort(np.concatenate([one[0], two[0]]), kind="stable")
+    at = at[np.diff(at, prepend=-1) > 0]
     low = [w[1][np.searchsorted(w[0], at, "right") - 1].astype(np.int64) for w in (one, two)]
     return at, (low[0] << 32) | low[1]
 
@@ -144,7 +153,7 @@ def keyed_windows(docs: DataFrame, least: int, similarity: float) -> DataFrame:
                 if regions:
                     ids = np.array(owners, np.int64)
                     for region, keys in window_keys(regions, least):
-                        yield pd.DataFrame({"key": keys, "doc_id": ids[region]})
+                        yield pd.DataFrame({"key": keys, "doc_id": ids[region]}).drop_duplicates()
 
     return docs.select("doc_id", "text", "marks").mapInPandas(found, "key long, doc_id long")
 
