@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketbars.session import checkpoint_dir
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Where the tables written by this process lie.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +48,17 @@ def stored(df: DataFrame) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that :func:`stored` wrote in this process, once nothing reads them any more."""
+    for table in tables:
+        spark, path = table.sparkSession, _folders.pop(table)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def salted_join(many: DataFrame, one: DataFrame, key: str, how: str = "inner", salts: int = 16) -> DataFrame:

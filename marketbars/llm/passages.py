@@ -11,7 +11,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketbars.llm.common import read_documents, stored
+from marketbars.llm.common import discard, read_documents, stored
 
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 50
@@ -29,9 +29,22 @@ GATHER = np.uint32(pow(int(SCATTER), -1, 2**32))
 MIXERS = np.random.default_rng(7).integers(1, 2**32, 2 * HASH_PAIRS, dtype=np.uint32) | np.uint32(1)
 
 
+class WordHashes(dict):
+    """Hashes of words, each computed once; starts anew when it holds a million."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= 1_000_000:
+            self.clear()
+        value = self[word] = xxhash.xxh64_intdigest(word)
+        return value
+
+
+WORD_HASHES = WordHashes()
+
+
 def shingles(text: str) -> np.ndarray:
     """Hash of the lower-cased five words from each position on, combined from one hash per word."""
-    words = np.fromiter(map(xxhash.xxh64_intdigest, text.lower().split()), np.uint64)
+    words = np.fromiter(map(WORD_HASHES.__getitem__, text.lower().split()), np.uint64)
     out = np.zeros(max(len(words) - SHINGLE_WORDS + 1, 0), np.uint64)
     for k in range(SHINGLE_WORDS):
         out = (out ^ (out >> np.uint64(32))) * WORD_MIXER + words[k:k + len(out)]
@@ -208,9 +221,13 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, simil
     least = passage_words - SHINGLE_WORDS + 1
     whole = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     marks = stored(run_marks(whole, least, unbroken_run(least, similarity)[0]))
-    shared = marks.join(stored(held_by_several(marks, "mark")), "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
+    several = stored(held_by_several(marks, "mark"))
+    shared = marks.join(several, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
     keys = stored(keyed_windows(whole.join(shared, "doc_id"), least, similarity))
-    pairs = stored(keys.join(stored(held_by_several(keys, "key")), "key").where("doc_id > source_id").select("doc_id", "source_id").distinct())
+    discard(marks, several)
+    first = stored(held_by_several(keys, "key"))
+    pairs = stored(keys.join(first, "key").where("doc_id > source_id").select("doc_id", "source_id").distinct())
+    discard(keys, first)
 
     @F.pandas_udf("array<struct<start:int,end:int>>")
     def verified(text: pd.Series, source: pd.Series) -> pd.Series:
