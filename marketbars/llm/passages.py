@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketbars.llm.common import discard, read_documents, stored
@@ -21,36 +19,57 @@ SIMILARITY = 0.8
 HASH_PAIRS = 16
 #: Texts worked on at once in a task.
 TEXTS_AT_ONCE = 500
-WORD = re.compile(r"\S+")
+#: Whether a code point is white space; the last entry stands for all higher ones.
+SPACES = np.array([chr(c).isspace() for c in range(0x3002)])
 WORD_MIXER = np.uint64(0x9E3779B97F4A7C15)
+LETTER_MIXER = np.uint64(0xBF58476D1CE4E5B9)
 #: Multiplying by one and then the other gives a 32-bit number back.
 SCATTER = np.uint32(0x9E3779B1)
 GATHER = np.uint32(pow(int(SCATTER), -1, 2**32))
 MIXERS = np.random.default_rng(7).integers(1, 2**32, 2 * HASH_PAIRS, dtype=np.uint32) | np.uint32(1)
 
 
-class WordHashes(dict):
-    """Hashes of words, each computed once; starts anew when it holds a million."""
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= 1_000_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
 
-
-WORD_HASHES = WordHashes()
+def word_places(codes: np.ndarray) -> np.ndarray:
+    """Start and end of every word."""
+    inside = ~SPACES[np.minimum(codes, len(SPACES) - 1)]
+    return np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2)
 
 
 def shingles(text: str) -> np.ndarray:
-    """Hash of the lower-cased five words from each position on, combined from one hash per word."""
-    words = np.fromiter(map(WORD_HASHES.__getitem__, text.lower().split()), np.uint64)
-    out = np.zeros(max(len(words) - SHINGLE_WORDS + 1, 0), np.uint64)
-    for k in range(SHINGLE_WORDS):
+    """Hash of the lower-cased five words from each position on, combined from one hash per word.
+
+    A word's hash is the sum of its letters' hashes, each mixed with its place in the word.
+    """
+    codes = code_points(text.lower())
+    places = word_places(codes)
+    if len(places) < SHINGLE_WORDS:
+        return np.zeros(0, np.uint64)
+    codes, places = codes[places[0, 0]:places[-1, 1]], places - places[0, 0]
+    starts = places[:, 0]
+    within = np.arange(len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
+    letters = (codes.astype(np.uint64) + (within.astype(np.uint64) << np.uint64(21)) + np.uint64(1)) * WORD_MIXER
+    letters ^= letters >> np.uint64(29)
+    letters *= LETTER_MIXER
+    letters ^= letters >> np.uint64(32)
+    words = np.add.reduceat(letters, places.ravel()[:-1])[::2]
+    out = words[:len(words) - SHINGLE_WORDS + 1]
+    for k in range(1, SHINGLE_WORDS):
         out = (out ^ (out >> np.uint64(32))) * WORD_MIXER + words[k:k + len(out)]
     return out
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is one of ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    known = np.sort(known)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     """Smallest of every ``width`` consecutive values along the last axis."""
     span = 1
@@ -89,7 +108,7 @@ def promising_regions(base: np.ndarray, shared: np.ndarray, least: int, similari
     run, needed = unbroken_run(least, similarity)
     if len(base) < least:
         return []
-    held = np.r_[0, np.cumsum(np.isin(sliding_minima(base, run), shared))]
+    held = np.r_[0, np.cumsum(among(sliding_minima(base, run), shared))]
     fits = least - run + 1
     starts = np.flatnonzero(held[fits:] - held[:-fits] >= needed)
     runs = np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else []
@@ -195,15 +214,15 @@ def dense_stretches(run: np.ndarray, least: int, similarity: float) -> list[tupl
 
 def matching_spans(text: str, source: np.ndarray, passage_words: int, similarity: float) -> list[dict]:
     """Stretches of ``text`` of enough words whose shingles, by ``similarity``, are among those of ``source``."""
-    hits = np.flatnonzero(np.isin(shingles(text), source))
+    hits = np.flatnonzero(among(shingles(text), source))
     out, least = [], passage_words - SHINGLE_WORDS + 1
     if len(hits) < similarity * least:
         return out
-    places = [m.span() for m in WORD.finditer(text)]
+    places = word_places(code_points(text))
     # A changed word breaks five shingles, so hits belong together across gaps of up to two changes.
     for run in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * SHINGLE_WORDS + 1) + 1):
         for first, last in dense_stretches(run, least, similarity):
-            out.append({"start": places[first][0], "end": places[last + SHINGLE_WORDS - 1][1]})
+            out.append({"start": int(places[first, 0]), "end": int(places[last + SHINGLE_WORDS - 1, 1])})
     return out
 
 
