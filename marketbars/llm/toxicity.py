@@ -36,6 +36,34 @@ def grams(word: str) -> list[int]:
     return [bucket(padded[i:i + n]) for n in GRAMS for i in range(len(padded) - n + 1)]
 
 
+def letter_checksums(n: int) -> np.ndarray:
+    """What each byte at each of ``n`` places adds to a checksum: those of all places, joined by xor, give the whole one."""
+    blank = zlib.crc32(bytes(n))
+    out = np.array([[zlib.crc32(bytes(k) + bytes([b]) + bytes(n - k - 1)) ^ blank for b in range(256)] for k in range(n)], np.uint32)
+    out[0] ^= np.uint32(blank)
+    return out
+
+
+LETTER_CHECKSUMS = [letter_checksums(n) for n in GRAMS]
+
+
+def ascii_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the n-grams of many ASCII words at once, as :func:`grams` gives them, and the number of each one's word."""
+    letters = np.frombuffer("".join([f"<{w}>" for w in words]).encode(), np.uint8)
+    sizes = np.array([len(w) + 2 for w in words], np.int64)
+    owner = np.repeat(np.arange(len(words)), sizes)
+    rest = np.cumsum(sizes)[owner] - np.arange(len(letters))
+    found, owners = [], []
+    for tables in LETTER_CHECKSUMS:
+        at = np.flatnonzero(rest >= len(tables))
+        total = tables[0][letters[at]]
+        for k in range(1, len(tables)):
+            total ^= tables[k][letters[at + k]]
+        found.append(total % np.uint32(BUCKETS))
+        owners.append(owner[at])
+    return np.concatenate(found), np.concatenate(owners)
+
+
 def evidence(counts: np.ndarray, toxic: float) -> np.ndarray:
     """Log-odds of standing in a toxic document, against those of any document, from ``counts`` of clean and toxic ones.
 
@@ -64,23 +92,34 @@ class Network:
     words: np.ndarray = field(default_factory=lambda: np.zeros(BUCKETS, np.float32))
     grams: np.ndarray = field(default_factory=lambda: np.zeros(BUCKETS, np.float32))
     weights: dict[str, np.ndarray] = field(default_factory=dict)
-    cache: dict[str, tuple[float, ...]] = field(default_factory=dict)
-
-    def inputs(self, word: str) -> tuple[float, ...]:
-        """Word evidence, and the strongest and mean evidence of its character n-grams."""
-        found = self.cache.get(word)
-        if found is None:
-            key = word.lower().strip(EDGES)
-            own, parts = float(self.words[bucket(key)]), self.grams[grams(key)].tolist() or [0.0]
-            found = (own, max(parts), sum(parts) / len(parts), float(own != 0), 1.0)
-            if len(self.cache) >= CACHED_WORDS:
-                self.cache.clear()
-            self.cache[word] = found
-        return found
+    cache: dict[str, bytes] = field(default_factory=dict)
+
+    def learn_inputs(self, words: list[str]) -> None:
+        """Remember the inputs of new words: own evidence, and the strongest and mean evidence of the character n-grams."""
+        keys = [w.lower().strip(EDGES) for w in words]
+        plain = [k if k.isascii() else "" for k in keys]
+        found, owner = ascii_grams(plain)
+        others = [(g, i) for i, k in enumerate(keys) if not k.isascii() for g in grams(k)]
+        if others:
+            more = np.array(others)
+            found, owner = np.concatenate([found, more[:, 0]]), np.concatenate([owner, more[:, 1]])
+        values, count = self.grams[found], np.bincount(owner, minlength=len(keys))
+        strongest = np.where(count > 0, -np.inf, 0)
+        np.maximum.at(strongest, owner, values)
+        own = self.words[[bucket(k) for k in keys]]
+        mean = np.bincount(owner, values, len(keys)) / np.maximum(count, 1)
+        rows = np.stack([own, strongest, mean, own != 0, np.ones(len(keys))], axis=1).astype(np.float32).tobytes()
+        self.cache.update(zip(words, [rows[i:i + 20] for i in range(0, len(rows), 20)]))
 
     def windows(self, text: str) -> np.ndarray:
         """All overlapping windows of a text, the last one padded with zeros; one window at least."""
-        rows = np.array([self.inputs(w) for w in text.split()] or [(0.0,) * 5], np.float32)
+        words = text.split()
+        if len(self.cache) >= CACHED_WORDS:
+            self.cache.clear()
+        new = set(words).difference(self.cache)
+        if new:
+            self.learn_inputs(list(new))
+        rows = np.frombuffer(b"".join(map(self.cache.__getitem__, words)), np.float32).reshape(-1, 5)
         count = max(-(-(len(rows) - WINDOW) // STRIDE), 0) + 1
         padded = np.zeros(((count - 1) * STRIDE + WINDOW, 5), np.float32)
         padded[:len(rows)] = rows
