@@ -8,7 +8,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -16,11 +16,33 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from marketbars.llm.common import read_documents, texts
 
 CACHED_CHUNKS = 500_000
+#: Longer chunks are rare and are neither remembered nor merged by looking through all their pairs.
+SHORT_CHUNK = 64
+NO_PIECE = float("-inf")
 SPACE = "▁"
 #: No piece joins a letter to a following space mark, so merges never cross these chunks.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+class ChunkIds(dict):
+    """Ids of short chunks, each merged once."""
+
+    def __init__(self, encoder: MergeEncoder):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, chunk: str) -> tuple[int, ...]:
+        if len(chunk) > SHORT_CHUNK:
+            return self.encoder.merge(chunk)
+        if len(self) >= CACHED_CHUNKS:
+            # The chunks met first are the common ones, so the newer half goes.
+            older = list(islice(self.items(), CACHED_CHUNKS // 2))
+            self.clear()
+            self.update(older)
+        ids = self[chunk] = self.encoder.merge_short(chunk)
+        return ids
+
+
 class MergeEncoder:
     """Encoder over the pieces and scores of a loaded sentencepiece processor."""
 
@@ -31,9 +53,9 @@ class MergeEncoder:
                     if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i))}
         self.scores = {p: processor.get_score(i) for p, i in self.ids.items()}
         self.bytes = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.cache: dict[str, list[int]] = {}
+        self.cache = ChunkIds(self)
 
-    def merge(self, chunk: str) -> list[int]:
+    def merge(self, chunk: str) -> tuple[int, ...]:
         """Join the best-scored adjacent pair, leftmost on ties, until no pair is a piece."""
         symbols: list[str] = list(chunk)
         after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
@@ -57,24 +79,32 @@ class MergeEncoder:
                 before[after[left]] = left
             propose(before[left], left)
             propose(left, after[left])
-        out: list[int] = []
-        for s in filter(None, symbols):
-            out += [self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode("utf-8")]
-        return out
+        return self.symbol_ids(list(filter(None, symbols)))
+
+    def merge_short(self, chunk: str) -> tuple[int, ...]:
+        """As :meth:`merge`, by looking through all pairs each time, which is faster for the few pairs of a word."""
+        symbols, score = list(chunk), self.scores.get
+        pairs = [score(a + b, NO_PIECE) for a, b in zip(chunk, chunk[1:])]
+        while pairs and (best := max(pairs)) > NO_PIECE:
+            i = pairs.index(best)
+            symbols[i] += symbols.pop(i + 1)
+            del pairs[i]
+            if i:
+                pairs[i - 1] = score(symbols[i - 1] + symbols[i], NO_PIECE)
+            if i < len(pairs):
+                pairs[i] = score(symbols[i] + symbols[i + 1], NO_PIECE)
+        return self.symbol_ids(symbols)
+
+    def symbol_ids(self, symbols: list[str]) -> tuple[int, ...]:
+        """The piece of every symbol, or its bytes if it is none."""
+        try:
+            return tuple([self.ids[s] for s in symbols])
+        except KeyError:
+            return tuple(chain.from_iterable([self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode("utf-8")] for s in symbols))
 
     def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        for chunk in CHUNK.findall(self.processor.normalize(text)):
-            ids = self.cache.get(chunk)
-            if ids is None:
-                ids = self.merge(chunk)
-                if len(chunk) <= 64:
-                    if len(self.cache) >= CACHED_CHUNKS:
-                        # The chunks met first are the common ones, so the newer half goes.
-                        self.cache = dict(islice(self.cache.items(), CACHED_CHUNKS // 2))
-                    self.cache[chunk] = ids
-            out += ids
-        return out
+        chunks = CHUNK.findall(self.processor.normalize(text))
+        return list(chain.from_iterable(map(self.cache.__getitem__, chunks)))
 
 
 @lru_cache(maxsize=2)
